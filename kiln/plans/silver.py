@@ -312,3 +312,56 @@ SELECT update_id, product_id, "timestamp", change, ingest_date
 FROM feed_inventory_updates
 WHERE change <> 0 AND "timestamp" < CAST(ingest_date + INTERVAL 1 DAY AS TIMESTAMP)
 """
+
+SILVER_REJECTED_ROWS_SQL = """
+SELECT 'customers' AS feed, ingest_date, customer_id AS record_key,
+       CASE WHEN rn > 1 THEN 'duplicate' WHEN email IS NULL THEN 'email_missing'
+            ELSE 'created_after_batch' END AS rule
+FROM (SELECT *, row_number() OVER (PARTITION BY ingest_date, customer_id
+        ORDER BY name ASC NULLS LAST, email ASC NULLS LAST, address ASC NULLS LAST,
+                 created_at ASC NULLS LAST) AS rn FROM feed_customers) t
+WHERE rn > 1 OR email IS NULL OR created_at IS NULL OR created_at > ingest_date
+UNION ALL
+SELECT 'products', ingest_date, product_id,
+       CASE WHEN rn > 1 THEN 'duplicate' WHEN price IS NULL OR price <= 0 THEN 'price_not_positive'
+            ELSE 'category_empty' END
+FROM (SELECT *, row_number() OVER (PARTITION BY ingest_date, product_id
+        ORDER BY name ASC NULLS LAST, category ASC NULLS LAST, price ASC NULLS LAST,
+                 stock ASC NULLS LAST) AS rn FROM feed_products) t
+WHERE rn > 1 OR price IS NULL OR price <= 0 OR category IS NULL OR category = ''
+UNION ALL
+SELECT 'orders', ingest_date, order_id, 'status_invalid'
+FROM feed_orders WHERE status IS NULL OR status NOT IN ('completed', 'processing')
+UNION ALL
+SELECT 'orders', ingest_date, order_id, 'duplicate'
+FROM (SELECT *, row_number() OVER (PARTITION BY ingest_date, order_id
+        ORDER BY customer_id ASC NULLS LAST, CAST(order_date AS DATE) ASC NULLS LAST,
+                 status ASC NULLS LAST) AS rn
+      FROM feed_orders WHERE status IN ('completed', 'processing')) t
+WHERE rn > 1
+UNION ALL
+SELECT 'order_items', ingest_date, order_id,
+       CASE WHEN quantity IS NULL OR quantity <= 0 THEN 'quantity_not_positive'
+            ELSE 'unit_price_not_positive' END
+FROM feed_order_items
+WHERE quantity IS NULL OR quantity <= 0 OR unit_price IS NULL OR unit_price <= 0
+UNION ALL
+SELECT 'inventory_updates', ingest_date, update_id,
+       CASE WHEN change IS NULL OR change = 0 THEN 'change_zero' ELSE 'after_cutoff' END
+FROM feed_inventory_updates
+WHERE change IS NULL OR change = 0 OR "timestamp" IS NULL
+   OR "timestamp" >= CAST(ingest_date + INTERVAL 1 DAY AS TIMESTAMP)
+"""
+
+REJECT_COUNTS_BY_RULE_SQL = f"""
+WITH r AS ({SILVER_REJECTED_ROWS_SQL}),
+n AS (SELECT 'customers' AS feed, ingest_date, count(*) AS rows_in FROM feed_customers GROUP BY 2
+      UNION ALL SELECT 'products', ingest_date, count(*) FROM feed_products GROUP BY 2
+      UNION ALL SELECT 'orders', ingest_date, count(*) FROM feed_orders GROUP BY 2
+      UNION ALL SELECT 'order_items', ingest_date, count(*) FROM feed_order_items GROUP BY 2
+      UNION ALL SELECT 'inventory_updates', ingest_date, count(*) FROM feed_inventory_updates GROUP BY 2)
+SELECT r.feed, r.ingest_date, r.rule, count(*) AS rows, any_value(n.rows_in) AS rows_in,
+       count(*) / any_value(n.rows_in) AS share
+FROM r JOIN n ON r.feed = n.feed AND r.ingest_date = n.ingest_date
+GROUP BY r.feed, r.ingest_date, r.rule
+"""
