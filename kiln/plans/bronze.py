@@ -9,7 +9,7 @@ Writes replace only the batches being loaded, so reruns are idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,15 @@ STATUS_SCHEMA = T.StructType(
     ]
 )
 
+INGEST_STATUS_SCHEMA = T.StructType(
+    [
+        T.StructField(BATCH, T.DateType()),
+        T.StructField("feed", T.StringType()),
+        T.StructField("rows_loaded", T.LongType()),
+        T.StructField("rows_quarantined", T.LongType()),
+    ]
+)
+
 
 class LayerFailure(RuntimeError):
     """Some tables of a layer failed; the others were written.
@@ -131,23 +140,42 @@ def ingest_bronze(files: DataFrame, lake: Lake, batches=None) -> DataFrame:
     landed = landed_feed_batches(lines)
     parsed = parse_to_staging(spark, lines, lake)
     failures: dict[str, BaseException] = {}
+    loaded: dict[tuple, int] = {}
     for feed in schemas.FEEDS:
         dates = sorted({d for d, f in landed if f == feed})
         try:
-            write_batches(raw_csv.typed_rows(parsed, feed), lake.bronze(feed), batches=dates, fmt=lake.fmt)
+            counts = write_batches(
+                raw_csv.typed_rows(parsed, feed), lake.bronze(feed), batches=dates, fmt=lake.fmt
+            )
+            loaded.update({(d, feed): n for d, n in counts.items()})
         except Exception as exc:
             failures[feed] = exc
-    all_dates = sorted({d for d, _ in landed})
+    quarantined: dict[tuple, int] = {}
     try:
-        write_batches(
-            raw_csv.bad_lines(parsed).select(*[f.name for f in QUARANTINE_SCHEMA.fields]),
-            lake.quarantine(),
-            batches=all_dates,
-            fmt=lake.fmt,
-        )
+        bad = raw_csv.bad_lines(parsed).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
+        combos = sorted({(str(d), f) for d, f in landed})
+        observation = Observation()
+        metrics = [
+            F.sum(
+                F.when((F.col(BATCH) == F.lit(d).cast("date")) & (F.col("feed") == f), 1).otherwise(0)
+            ).alias(f"q{i}")
+            for i, (d, f) in enumerate(combos)
+        ]
+        if metrics:
+            bad = bad.observe(observation, *metrics)
+        write_batches(bad, lake.quarantine(), batches=sorted({d for d, _ in landed}), fmt=lake.fmt)
+        if metrics:
+            values = observation.get
+            quarantined = {c: int(values.get(f"q{i}") or 0) for i, c in enumerate(combos)}
     except Exception as exc:
         failures["quarantine"] = exc
-    status = bronze_status(spark, lake, landed)
+    status = spark.createDataFrame(
+        [
+            (d, f, loaded.get((str(d), f), 0), quarantined.get((str(d), f), 0))
+            for d, f in sorted(landed)
+        ],
+        INGEST_STATUS_SCHEMA,
+    )
     if failures:
         raise LayerFailure("bronze", status, failures)
     return status

@@ -84,10 +84,10 @@ def latest_orders(silver_orders: DataFrame) -> DataFrame:
 def latest_order_lines(silver_items: DataFrame) -> DataFrame:
     """For each order, all lines of its latest line batch; repeats stay."""
     i = silver_items.where(F.col("order_id").isNotNull())
-    last = i.groupBy("order_id").agg(F.max(BATCH).alias("_last_batch"))
+    last = i.groupBy(F.col("order_id").alias("_last_order_id")).agg(F.max(BATCH).alias("_last_batch"))
     return i.join(
         last,
-        (i["order_id"] == last["order_id"]) & (i[BATCH] == last["_last_batch"]),
+        (F.col("order_id") == F.col("_last_order_id")) & (F.col(BATCH) == F.col("_last_batch")),
         "left_semi",
     )
 

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln import schemas
+from kiln.session import fresh_folder
 from kiln.sources.feeds import read_feed
+from kiln.sources.tables import read_table, write_batches
 from kiln.operators.dedup import first_per_key, mark_first_per_key
 from kiln.operators.rules import (
     Rule,
@@ -365,3 +367,70 @@ SELECT r.feed, r.ingest_date, r.rule, count(*) AS rows, any_value(n.rows_in) AS
 FROM r JOIN n ON r.feed = n.feed AND r.ingest_date = n.ingest_date
 GROUP BY r.feed, r.ingest_date, r.rule
 """
+
+
+def order_details(
+    silver_orders: DataFrame, silver_items: DataFrame, silver_customers_df: DataFrame
+) -> DataFrame:
+    """Each silver order line of a batch with its order header (same batch) and
+    the customer's latest clean record as of that batch.
+
+    The customer side is an as-of lookup: per (order line batch, customer) the
+    silver customer row with the greatest batch not after the line's batch.
+    It is expressed as an equi-join on customer id followed by a grouped
+    ``max`` over the matching customer batches, so no customer history is
+    collected in one place.
+    """
+    o = silver_orders.where(F.col("order_id").isNotNull())
+    i = silver_items.where(F.col("order_id").isNotNull())
+    lines = i.join(o, ["order_id", BATCH], "inner").select(
+        "order_id", "customer_id", "order_date", "status", "product_id", "quantity",
+        "unit_price", "total_price", BATCH,
+    )
+    keys = lines.where(F.col("customer_id").isNotNull()).select("customer_id", BATCH).distinct()
+    c = silver_customers_df.where(F.col("customer_id").isNotNull()).select(
+        "customer_id",
+        F.col(BATCH).alias("_customer_batch"),
+        F.col("name").alias("customer_name"),
+        F.col("email").alias("customer_email"),
+    )
+    candidates = keys.join(c, "customer_id").where(F.col("_customer_batch") <= F.col(BATCH))
+    latest = candidates.groupBy("customer_id", BATCH).agg(
+        F.max(F.struct("_customer_batch", "customer_name", "customer_email")).alias("_c")
+    ).select(
+        "customer_id", BATCH, F.col("_c.customer_name").alias("customer_name"),
+        F.col("_c.customer_email").alias("customer_email"),
+    )
+    out = lines.join(latest, ["customer_id", BATCH], "left")
+    return out.select(
+        "order_id", "customer_id", "order_date", "status", "product_id", "quantity",
+        "unit_price", "total_price", "customer_name", "customer_email", BATCH,
+    )
+
+
+def silver_order_details(spark, tables_dir: str) -> DataFrame:
+    """Order details per batch, written partitioned by batch and read back."""
+    details = order_details(
+        silver_orders(spark, tables_dir),
+        silver_order_items(spark, tables_dir),
+        silver_customers(spark, tables_dir),
+    )
+    path = fresh_folder(spark, "silver-order-details")
+    write_batches(details, path)
+    return read_table(spark, path, details.schema)
+
+
+SILVER_ORDER_DETAILS_SQL = f"""
+WITH o AS ({SILVER_ORDERS_SQL}), i AS ({SILVER_ORDER_ITEMS_SQL}), c AS ({SILVER_CUSTOMERS_SQL}),
+l AS (SELECT o.order_id, o.customer_id, o.order_date, o.status, i.product_id, i.quantity,
+             i.unit_price, i.total_price, i.ingest_date
+      FROM i JOIN o ON i.order_id = o.order_id AND i.ingest_date = o.ingest_date),
+m AS (SELECT l2.customer_id, l2.ingest_date, max(c.ingest_date) AS cb
+      FROM (SELECT DISTINCT customer_id, ingest_date FROM l WHERE customer_id IS NOT NULL) l2
+      JOIN c ON c.customer_id = l2.customer_id AND c.ingest_date <= l2.ingest_date
+      GROUP BY 1, 2)
+SELECT l.order_id, l.customer_id, l.order_date, l.status, l.product_id, l.quantity, l.unit_price,
+       l.total_price, c.name AS customer_name, c.email AS customer_email, l.ingest_date
+FROM l LEFT JOIN m ON l.customer_id = m.customer_id AND l.ingest_date = m.ingest_date
+LEFT JOIN c ON c.customer_id = m.customer_id AND c.ingest_date = m.cb
+"""

@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,10 +24,20 @@ class TableSchemaMismatch(ValueError):
     """A write would change the stored column types of an existing table."""
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the cluster's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet"
 ) -> DataFrame:
     """Read a stored table; a table that does not exist yet reads as empty."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     try:
         return spark.read.format(fmt).schema(schema).load(path)
     except AnalysisException:
@@ -35,6 +45,8 @@ def read_table(
 
 
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.format(fmt).load(path).schema
     except AnalysisException:
@@ -66,6 +78,30 @@ def _date_literal(value) -> str:
     return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
 
 
+def observe_batch_counts(df: DataFrame, dates: Iterable) -> tuple[DataFrame, Observation, dict[str, str]]:
+    """Attach per-batch row counters to ``df``; they fill in during its next action.
+
+    Counting rides along with the job that writes the rows, so no extra pass
+    over the data is needed to report rows per batch.
+    """
+    names = {d: f"rows_{i}" for i, d in enumerate(sorted({_date_literal(x) for x in dates}))}
+    observation = Observation()
+    if not names:
+        return df, observation, names
+    metrics = [
+        F.sum(F.when(F.col(BATCH) == F.lit(d).cast("date"), 1).otherwise(0)).alias(n)
+        for d, n in names.items()
+    ]
+    return df.observe(observation, *metrics), observation, names
+
+
+def read_observed(observation: Observation, names: dict[str, str]) -> dict[str, int]:
+    if not names:
+        return {}
+    values = observation.get
+    return {d: int(values.get(n) or 0) for d, n in names.items()}
+
+
 def write_batches(
     df: DataFrame,
     path: str,
@@ -73,7 +109,7 @@ def write_batches(
     partition_by: Sequence[str] = (BATCH,),
     fmt: str = "parquet",
     mode: str = "replace",
-) -> None:
+) -> dict[str, int]:
     """Write rows partitioned by ``partition_by`` (batch column first).
 
     ``mode="replace"`` (default) replaces only the batch partitions present in
@@ -81,40 +117,80 @@ def write_batches(
     rows or touch other dates. Every date listed in ``batches`` that has no
     rows in ``df`` is overwritten with an empty partition, so an empty rerun
     clears that batch. ``mode="append"`` appends, as the original daily job did.
+
+    Returns the rows written per listed batch date (counted during the write).
+
+    When more than one batch may be written, rows are first rebalanced on the
+    batch column: adaptive execution then sizes the write tasks so that each
+    batch gets a few well-sized files, and a batch too large for one task is
+    split across several (a plain repartition by batch would put a whole
+    batch in one task). A single-batch write stays a map-only job.
     """
     spark = df.sparkSession
     check_compatible(spark, df, path, fmt)
-    writer = df.write.format(fmt).partitionBy(*partition_by)
+    if mode != "append" and len(partition_by) > 1:
+        return _replace_batch_folders(df, path, batches, partition_by, fmt)
+    if batches is None or len({_date_literal(b) for b in batches}) > 1:
+        df = df.hint("rebalance", BATCH)
+    observed, observation, names = observe_batch_counts(df, batches or [])
+    writer = observed.write.format(fmt).partitionBy(*partition_by)
     if mode == "append":
         writer.mode("append").save(path)
-        return
+        return read_observed(observation, names)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
-    if batches is None:
-        return
-    wanted = {_date_literal(b) for b in batches}
-    stored = read_table(spark, path, df.schema, fmt)
-    present = {
-        _date_literal(r[0])
-        for r in stored.where(F.col(BATCH).isin(*wanted)).select(BATCH).distinct().collect()
-    }
-    for missing in sorted(wanted - present):
+    counts = read_observed(observation, names)
+    for missing in sorted(d for d, n in counts.items() if n == 0):
         empty = spark.createDataFrame([], df.drop(BATCH).schema)
         rest = [c for c in partition_by if c != BATCH]
         w = empty.write.format(fmt).mode("overwrite")
         if rest:
             w = w.partitionBy(*rest)
         w.save(f"{path.rstrip('/')}/{BATCH}={missing}")
+    return counts
 
 
-def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace the whole table (static overwrite), partitioned by the run date."""
+def _replace_batch_folders(
+    df: DataFrame, path: str, batches: Iterable | None, partition_by: Sequence[str], fmt: str
+) -> dict[str, int]:
+    """Replace each batch's whole folder when batches have sub-partitions.
+
+    Dynamic overwrite only replaces the exact sub-partitions written, which
+    would leave stale sub-partitions of a rerun batch behind; overwriting the
+    batch folder replaces all of them and nothing outside the batch.
+    """
+    if batches is None:
+        batches = [r[0] for r in df.select(BATCH).distinct().collect() if r[0] is not None]
+    rest = [c for c in partition_by if c != BATCH]
+    counts = {}
+    for d in sorted({_date_literal(b) for b in batches}):
+        part = df.where(F.col(BATCH) == F.lit(d).cast("date")).drop(BATCH)
+        observation = Observation()
+        (
+            part.observe(observation, F.count(F.lit(1)).alias("rows"))
+            .write.format(fmt)
+            .mode("overwrite")
+            .partitionBy(*rest)
+            .save(f"{path.rstrip('/')}/{BATCH}={d}")
+        )
+        counts[d] = int(observation.get.get("rows") or 0)
+    return counts
+
+
+def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+    """Replace the whole table (static overwrite), partitioned by the run date.
+
+    Returns the number of rows written (counted during the write).
+    """
+    observation = Observation()
     (
-        df.write.format(fmt)
+        df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(BATCH)
         .save(path)
     )
+    return int(observation.get.get("rows") or 0)
 
 
 def batch_counts(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
