@@ -50,17 +50,14 @@ def latest_batch_date(df: DataFrame) -> dt.date:
     return value
 
 
-def _fact_columns(orders: DataFrame, items: DataFrame) -> list:
-    return [
-        orders["order_id"],
-        orders["customer_id"],
-        items["product_id"],
-        orders["order_date"],
-        items["quantity"],
-        items["unit_price"],
-        items["total_price"],
-        orders["status"],
-    ]
+def _fact_join(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Order headers joined to their lines on a non-NULL order id, as fact rows.
+
+    A join on the column name keeps one ``order_id`` and never confuses the
+    two sides, even when both derive from the same source.
+    """
+    lines = items.select("order_id", "product_id", "quantity", "unit_price", "total_price")
+    return orders.join(lines, "order_id", "inner")
 
 
 def fact_sales_all_history(
@@ -69,10 +66,8 @@ def fact_sales_all_history(
     """Every silver order row joined to every silver line of the same order id,
     whatever their batches (an order and its lines delivered twice give each
     line four times). NULL order ids never match."""
-    o = silver_orders.drop(BATCH)
-    i = silver_items.drop(BATCH)
-    joined = o.join(i, o["order_id"] == i["order_id"], "inner")
-    return stamp(joined.select(*_fact_columns(o, i)), run_date)
+    joined = _fact_join(silver_orders.drop(BATCH), silver_items)
+    return stamp(joined.select(*schemas.FACT_SALES_COLUMNS), run_date)
 
 
 def latest_orders(silver_orders: DataFrame) -> DataFrame:
@@ -96,18 +91,14 @@ def fact_sales_latest(silver_orders: DataFrame, silver_items: DataFrame, run_dat
     """Sales fact counting each order once: the latest order header joined to
     the lines of the order's latest line batch. Equals the all-history fact
     when every order and its lines arrive once."""
-    o = latest_orders(silver_orders).drop(BATCH)
-    i = latest_order_lines(silver_items).drop(BATCH)
-    joined = o.join(i, o["order_id"] == i["order_id"], "inner")
-    return stamp(joined.select(*_fact_columns(o, i)), run_date)
+    joined = _fact_join(latest_orders(silver_orders).drop(BATCH), latest_order_lines(silver_items))
+    return stamp(joined.select(*schemas.FACT_SALES_COLUMNS), run_date)
 
 
 def fact_sales_latest_by_header_batch(silver_orders: DataFrame, silver_items: DataFrame) -> DataFrame:
     """The latest fact with ``ingest_date`` = the batch of the header row used."""
-    o = latest_orders(silver_orders)
-    i = latest_order_lines(silver_items).drop(BATCH)
-    joined = o.join(i, o["order_id"] == i["order_id"], "inner")
-    return joined.select(*_fact_columns(o, i), o[BATCH])
+    joined = _fact_join(latest_orders(silver_orders), latest_order_lines(silver_items))
+    return joined.select(*schemas.FACT_SALES_COLUMNS, BATCH)
 
 
 def dim_customers(silver_customers: DataFrame, run_date) -> DataFrame:

@@ -35,11 +35,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet"
 ) -> DataFrame:
-    """Read a stored table; a table that does not exist yet reads as empty."""
+    """Read a stored table in the declared column order (partition columns
+    included); a table that does not exist yet reads as empty."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     try:
-        return spark.read.format(fmt).schema(schema).load(path)
+        return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
@@ -74,7 +75,7 @@ def check_compatible(spark: SparkSession, df: DataFrame, path: str, fmt: str = "
             )
 
 
-def _date_literal(value) -> str:
+def date_text(value) -> str:
     return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
 
 
@@ -84,7 +85,7 @@ def observe_batch_counts(df: DataFrame, dates: Iterable) -> tuple[DataFrame, Obs
     Counting rides along with the job that writes the rows, so no extra pass
     over the data is needed to report rows per batch.
     """
-    names = {d: f"rows_{i}" for i, d in enumerate(sorted({_date_literal(x) for x in dates}))}
+    names = {d: f"rows_{i}" for i, d in enumerate(sorted({date_text(x) for x in dates}))}
     observation = Observation()
     if not names:
         return df, observation, names
@@ -130,7 +131,7 @@ def write_batches(
     check_compatible(spark, df, path, fmt)
     if mode != "append" and len(partition_by) > 1:
         return _replace_batch_folders(df, path, batches, partition_by, fmt)
-    if batches is None or len({_date_literal(b) for b in batches}) > 1:
+    if batches is None or len({date_text(b) for b in batches}) > 1:
         df = df.hint("rebalance", BATCH)
     observed, observation, names = observe_batch_counts(df, batches or [])
     writer = observed.write.format(fmt).partitionBy(*partition_by)
@@ -162,7 +163,7 @@ def _replace_batch_folders(
         batches = [r[0] for r in df.select(BATCH).distinct().collect() if r[0] is not None]
     rest = [c for c in partition_by if c != BATCH]
     counts = {}
-    for d in sorted({_date_literal(b) for b in batches}):
+    for d in sorted({date_text(b) for b in batches}):
         part = df.where(F.col(BATCH) == F.lit(d).cast("date")).drop(BATCH)
         observation = Observation()
         (
