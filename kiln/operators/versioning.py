@@ -143,25 +143,28 @@ def apply_upsert_batch(
     """Merge one batch (one row per key) into a current-state table.
 
     Unseen keys are inserted; known keys get the batch's values and
-    ``last_ingest_date``; ``first_ingest_date`` keeps the earliest batch. A
-    batch older than a key's last merged batch changes nothing for it, and
-    re-merging the same batch writes the same values. NULL keys are never
-    merged. The table is partitioned by ``first_ingest_date``: a key never
-    moves, so only the partitions of the batch's keys are rewritten.
+    ``last_ingest_date`` when the batch is not older than their last merged
+    batch; ``first_ingest_date`` keeps the earliest batch seen. A batch older
+    than a key's last merged batch only moves ``first_ingest_date`` back if it
+    is earlier still, so merging batches in any order, or any batch twice,
+    ends in the same table. NULL keys are never merged. The table is
+    partitioned by ``first_ingest_date``: only the partitions holding the
+    batch's keys (and the batch's own partition for new keys) are rewritten.
     """
     day = F.lit(str(batch_date)).cast("date")
-    b = batch_rows.where(F.col(key).isNotNull()).select(key, *value_columns)
-    state = read_table(spark, path, schema, fmt).select(
-        key, "first_ingest_date", "last_ingest_date"
-    )
-    j = b.join(state, key, "left").where(
-        F.col("last_ingest_date").isNull() | (day >= F.col("last_ingest_date"))
+    b = batch_rows.where(F.col(key).isNotNull()).select(key, *value_columns).alias("b")
+    state = (
+        read_table(spark, path, schema, fmt)
+        .join(b.select(key), key, "left_semi")
+        .alias("s")
     )
+    j = b.join(state, F.col(f"b.{key}") == F.col(f"s.{key}"), "left")
+    newer = F.col("s.last_ingest_date").isNull() | (day >= F.col("s.last_ingest_date"))
     rows = j.select(
-        key,
-        *value_columns,
-        F.coalesce(F.least(F.col("first_ingest_date"), day), day).alias("first_ingest_date"),
-        day.alias("last_ingest_date"),
+        F.col(f"b.{key}").alias(key),
+        *[F.when(newer, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in value_columns],
+        F.least(F.col("s.first_ingest_date"), day).alias("first_ingest_date"),
+        F.greatest(F.col("s.last_ingest_date"), day).alias("last_ingest_date"),
     )
     merge_partitions(
         spark, path, schema, "first_ingest_date", [key], rows.select(key), rows, staging, fmt

@@ -1 +1,2 @@
 """Structured Streaming versions of the ingest and balance jobs."""
+
