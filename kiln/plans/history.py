@@ -294,3 +294,16 @@ SELECT f.order_id, f.customer_id, f.product_id, f.order_date, f.quantity, f.unit
        f.status, o.ingest_date
 FROM fact_sales_latest f JOIN latest_orders o ON f.order_id = o.order_id
 """
+
+
+def orders_current_state(cleaned_orders: DataFrame) -> DataFrame:
+    """The state the order upsert reaches, computed in one pass: per order the
+    values of its latest cleaned batch and its first and last batch dates."""
+    o = cleaned_orders.where(F.col("order_id").isNotNull())
+    first = o.groupBy(F.col("order_id").alias("_oid")).agg(
+        F.min(BATCH).alias("first_ingest_date"), F.max(BATCH).alias("last_ingest_date")
+    )
+    latest = o.join(
+        first, (F.col("order_id") == F.col("_oid")) & (F.col(BATCH) == F.col("last_ingest_date"))
+    )
+    return latest.select("order_id", *ORDER_STATE_COLUMNS, "first_ingest_date", "last_ingest_date")

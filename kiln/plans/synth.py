@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kiln import schemas
 from kiln.operators.dedup import first_per_key
+from kiln.operators.indexing import dense_index
 from kiln.sources.feeds import read_feed
 
 _SCALE = float(2**53)
@@ -76,34 +77,6 @@ def word(seed: int, field: str, syllables: int, *cols: Column) -> Column:
     return F.initcap(F.concat(*parts))
 
 
-def dense_index(df: DataFrame, order_col: str, name: str = "idx") -> DataFrame:
-    """Number rows 0..n-1 in ``order_col`` order without a single-task window.
-
-    The rows are range-sorted; per-partition counts (one small row per
-    partition) give each partition its starting offset, and each row adds its
-    position inside the partition. The numbering depends only on the order,
-    not on how the rows are partitioned.
-    """
-    ordered = df.orderBy(order_col).withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id()
-    )
-    counts = sorted(
-        (r["_pid"], r["n"], r["first"])
-        for r in ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).collect()
-    )
-    offsets, total = [], 0
-    for pid, n, first in counts:
-        offsets.append((pid, total, first))
-        total += n
-    spark = df.sparkSession
-    starts = spark.createDataFrame(offsets, "_pid int, _offset long, _first long")
-    return (
-        ordered.join(F.broadcast(starts), "_pid")
-        .withColumn(name, F.col("_offset") + F.col("_mid") - F.col("_first"))
-        .drop("_pid", "_mid", "_offset", "_first")
-    )
-
-
 def _draws(spark: SparkSession, n: int, partitions: int | None) -> DataFrame:
     return spark.range(0, n, numPartitions=partitions).withColumnRenamed("id", "draw")
 
