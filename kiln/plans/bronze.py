@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from kiln import schemas
 from kiln.session import fresh_folder
 from kiln.sources import raw_csv
-from kiln.sources.feeds import read_feed_files
+from kiln.sources.feeds import read_feed, read_feed_files
 from kiln.sources.lake import Lake
 from kiln.sources.tables import read_table, write_batches
 
@@ -236,3 +236,14 @@ def validate_feed_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_csv.feed_completeness(read_feed_files(spark, tables_dir))
+
+
+def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order-line feed delivered as Parquet, read against its declared
+    schema; a file whose columns or types differ is refused before any row is read."""
+    return read_feed(spark, tables_dir, "order_items")
+
+
+SCAN_PARQUET_SQL = """
+SELECT order_id, product_id, quantity, unit_price, total_price, ingest_date FROM feed_order_items
+"""

@@ -142,12 +142,13 @@ def build_gold(silver: dict[str, DataFrame], run_date, as_of=None, fact_variant:
 
 
 def run_date_of(spark, tables_dir: str) -> dt.date:
-    """Default run date: the latest batch date landed in any feed."""
-    latest = None
+    """Default run date: the latest batch date landed in any feed (one job
+    over the batch column of the five feeds)."""
+    dates = None
     for feed in schemas.FEEDS:
-        d = read_feed(spark, tables_dir, feed).agg(F.max(BATCH)).first()[0]
-        if d is not None and (latest is None or d > latest):
-            latest = d
+        part = read_feed(spark, tables_dir, feed).select(BATCH)
+        dates = part if dates is None else dates.unionByName(part)
+    latest = dates.agg(F.max(BATCH)).first()[0]
     if latest is None:
         raise ValueError(f"no batches under {tables_dir}")
     return latest

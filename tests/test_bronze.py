@@ -100,3 +100,25 @@ def test_headers_and_completeness(spark, odd_dir):
     assert len(comp) == 5 * len(dates)
     for r in comp:
         assert r.present == (r.data_lines > 0)
+
+
+def test_scan_parquet_refuses_other_layouts(spark, odd_dir, tmp_path):
+    from kiln.sources.feeds import SchemaMismatch
+    from tests.compare import assert_same_rows, duckdb_rows
+
+    assert_same_rows(bronze.scan_parquet(spark, odd_dir), duckdb_rows(odd_dir, bronze.SCAN_PARQUET_SQL))
+    # a feed table whose quantity is stored as text, and one missing a column
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    rows = spark.createDataFrame(
+        [("o1", "p1", "2", 1.5, 3.0, __import__("datetime").date(2025, 9, 1))],
+        "order_id string, product_id string, quantity string, unit_price double, total_price double, ingest_date date",
+    )
+    rows.write.parquet(str(bad / "feed_order_items.parquet"))
+    with pytest.raises(SchemaMismatch):
+        bronze.scan_parquet(spark, str(bad))
+    missing = tmp_path / "missing"
+    missing.mkdir()
+    rows.drop("quantity").write.parquet(str(missing / "feed_order_items.parquet"))
+    with pytest.raises(SchemaMismatch):
+        bronze.scan_parquet(spark, str(missing))
