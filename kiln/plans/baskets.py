@@ -10,17 +10,17 @@ from kiln.plans import gold
 
 def product_pairs_bought_together(spark: SparkSession, tables_dir: str, min_orders: int = 3) -> DataFrame:
     """Product pairs (smaller id first) bought together in at least ``min_orders`` orders."""
-    return baskets.product_pairs(gold.gold_fact_sales_latest(spark, tables_dir), min_orders)
+    return baskets.product_pairs(gold.gold_fact_sales_latest(spark, tables_dir, stamped=False), min_orders)
 
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str, min_orders: int = 3) -> DataFrame:
     """Every product set bought together in at least ``min_orders`` orders."""
-    return baskets.frequent_itemsets(gold.gold_fact_sales_latest(spark, tables_dir), min_orders)
+    return baskets.frequent_itemsets(gold.gold_fact_sales_latest(spark, tables_dir, stamped=False), min_orders)
 
 
 def association_rules(spark: SparkSession, tables_dir: str, min_orders: int = 3) -> DataFrame:
     """Support, confidence and lift of single-product rules between frequent pairs."""
-    return baskets.association_rules(gold.gold_fact_sales_latest(spark, tables_dir), min_orders)
+    return baskets.association_rules(gold.gold_fact_sales_latest(spark, tables_dir, stamped=False), min_orders)
 
 
 _FACT = f"WITH {gold.SILVER_CTES_SQL}, {gold.FACT_SALES_LATEST_CTE_SQL}"

@@ -30,8 +30,11 @@ from kiln.sources.feeds import read_feed
 BATCH = schemas.BATCH_COLUMN
 
 
-def stamp(df: DataFrame, run_date: dt.date | str) -> DataFrame:
-    """Add the constant batch column ``ingest_date`` (the run date)."""
+def stamp(df: DataFrame, run_date: dt.date | str | None) -> DataFrame:
+    """Add the constant batch column ``ingest_date`` (the run date); a report
+    that does not need the stamp passes ``None`` and gets the rows unstamped."""
+    if run_date is None:
+        return df
     return df.withColumn(BATCH, F.lit(str(run_date)).cast("date"))
 
 
@@ -77,12 +80,18 @@ def latest_orders(silver_orders: DataFrame) -> DataFrame:
 
 
 def latest_order_lines(silver_items: DataFrame) -> DataFrame:
-    """For each order, all lines of its latest line batch; repeats stay."""
+    """For each order, all lines of its latest line batch; repeats stay.
+
+    The batch test is written ``>=`` the order's latest batch (equivalent to
+    ``=`` for a maximum) so that ``order_id`` is the only join key: the lines
+    are then partitioned by order id once, and the fact join that follows
+    reuses that partitioning instead of shuffling the lines again.
+    """
     i = silver_items.where(F.col("order_id").isNotNull())
     last = i.groupBy(F.col("order_id").alias("_last_order_id")).agg(F.max(BATCH).alias("_last_batch"))
     return i.join(
         last,
-        (F.col("order_id") == F.col("_last_order_id")) & (F.col(BATCH) == F.col("_last_batch")),
+        (F.col("order_id") == F.col("_last_order_id")) & (F.col(BATCH) >= F.col("_last_batch")),
         "left_semi",
     )
 
@@ -165,8 +174,11 @@ def gold_fact_sales(spark, tables_dir: str, run_date=None) -> DataFrame:
     )
 
 
-def gold_fact_sales_latest(spark, tables_dir: str, run_date=None) -> DataFrame:
-    run_date = run_date or run_date_of(spark, tables_dir)
+def gold_fact_sales_latest(spark, tables_dir: str, run_date=None, stamped: bool = True) -> DataFrame:
+    """The latest fact; ``stamped=False`` skips computing the run date for
+    reports that do not return it."""
+    if stamped:
+        run_date = run_date or run_date_of(spark, tables_dir)
     return fact_sales_latest(
         _silver(spark, tables_dir, "orders"), _silver(spark, tables_dir, "order_items"), run_date
     )

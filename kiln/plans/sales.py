@@ -255,6 +255,11 @@ def latest_fact(spark: SparkSession, tables_dir: str, run_date=None) -> DataFram
     return gold.gold_fact_sales_latest(spark, tables_dir, run_date)
 
 
+def report_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest fact without its run-date stamp, for reports that drop it."""
+    return gold.gold_fact_sales_latest(spark, tables_dir, stamped=False)
+
+
 def _dim_products(spark, tables_dir, run_date=None):
     return gold.gold_dim_products(spark, tables_dir, run_date)
 
@@ -284,37 +289,37 @@ def sql_sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_revenue(latest_fact(spark, tables_dir))
+    return daily_revenue(report_fact(spark, tables_dir))
 
 
 def basket_stats_by_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return basket_stats_by_day(latest_fact(spark, tables_dir))
+    return basket_stats_by_day(report_fact(spark, tables_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_products(latest_fact(spark, tables_dir))
+    return top_products(report_fact(spark, tables_dir))
 
 
 def top_customers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_customers(latest_fact(spark, tables_dir))
+    return top_customers(report_fact(spark, tables_dir))
 
 
 def customer_rfm_report(spark: SparkSession, tables_dir: str, reference_date: str | dt.date | None = None) -> DataFrame:
     """RFM per customer; the reference date defaults to the latest batch date."""
     reference_date = reference_date or gold.run_date_of(spark, tables_dir)
-    return customer_rfm(latest_fact(spark, tables_dir, reference_date), reference_date)
+    return customer_rfm(report_fact(spark, tables_dir), reference_date)
 
 
 def cohort_retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cohort_retention(latest_fact(spark, tables_dir))
+    return cohort_retention(report_fact(spark, tables_dir))
 
 
 def customer_first_order_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return customer_first_order(latest_fact(spark, tables_dir))
+    return customer_first_order(report_fact(spark, tables_dir))
 
 
 def approx_distinct_customers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_distinct_customers(latest_fact(spark, tables_dir))
+    return approx_distinct_customers(report_fact(spark, tables_dir))
 
 
 def approx_price_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
