@@ -1,19 +1,21 @@
 """Bronze ingest: landed raw CSV lines to typed, batch-partitioned tables.
 
 The raw text is scanned once: every line of every feed is parsed in a single
-projection and written to a staging table partitioned by (feed, batch). Each
-bronze table and the quarantine are then read from staging with partition
-pruning, so the cost of parsing does not multiply with the number of feeds.
-Writes replace only the batches being loaded, so reruns are idempotent.
+projection and kept in executor memory (spilling to disk) while the bronze
+table of each feed and the quarantine are written from it, side by side. If
+an executor is lost, Spark recomputes its cached partitions from the raw
+lines. Writes replace only the batches being loaded, so reruns are idempotent.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln import schemas
+from kiln.operators.concurrency import run_independent
 from kiln.session import fresh_folder
 from kiln.sources import raw_csv
 from kiln.sources.feeds import read_feed, read_feed_files
@@ -92,12 +94,9 @@ def landed_feed_batches(lines: DataFrame) -> list[tuple]:
     ]
 
 
-def parse_to_staging(spark: SparkSession, lines: DataFrame, lake: Lake) -> DataFrame:
-    """Parse every data line once and keep the result in a staging table."""
-    parsed = raw_csv.parse_data_lines(raw_csv.data_lines(lines))
-    staging = lake.staging("bronze-parse")
-    parsed.write.mode("overwrite").partitionBy("feed", BATCH).format(lake.fmt).save(staging)
-    return spark.read.format(lake.fmt).load(staging)
+def parse_once(lines: DataFrame) -> DataFrame:
+    """Parsed data lines of every feed, cached for the writes that follow."""
+    return raw_csv.parse_data_lines(raw_csv.data_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def bronze_status(spark: SparkSession, lake: Lake, landed: list[tuple]) -> DataFrame:
@@ -137,21 +136,26 @@ def ingest_bronze(files: DataFrame, lake: Lake, batches=None) -> DataFrame:
     """
     spark = files.sparkSession
     lines = select_batches(raw_csv.landed_lines(files), batches)
-    landed = landed_feed_batches(lines)
-    parsed = parse_to_staging(spark, lines, lake)
-    failures: dict[str, BaseException] = {}
-    loaded: dict[tuple, int] = {}
-    for feed in schemas.FEEDS:
-        dates = sorted({d for d, f in landed if f == feed})
-        try:
-            counts = write_batches(
-                raw_csv.typed_rows(parsed, feed), lake.bronze(feed), batches=dates, fmt=lake.fmt
-            )
-            loaded.update({(d, feed): n for d, n in counts.items()})
-        except Exception as exc:
-            failures[feed] = exc
-    quarantined: dict[tuple, int] = {}
+    parsed = parse_once(lines)
     try:
+        return _load_parsed(spark, lines, parsed, lake)
+    finally:
+        parsed.unpersist()
+
+
+def _load_parsed(spark: SparkSession, lines: DataFrame, parsed: DataFrame, lake: Lake) -> DataFrame:
+    prepared, errors = run_independent(
+        {"landed": lambda: landed_feed_batches(lines), "parsed": lambda: parsed.count()}
+    )
+    if errors:
+        raise next(iter(errors.values()))
+    landed = prepared["landed"]
+
+    def load(feed: str) -> dict[str, int]:
+        dates = sorted({d for d, f in landed if f == feed})
+        return write_batches(raw_csv.typed_rows(parsed, feed), lake.bronze(feed), batches=dates, fmt=lake.fmt)
+
+    def quarantine() -> dict[tuple, int]:
         bad = raw_csv.bad_lines(parsed).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
         combos = sorted({(str(d), f) for d, f in landed})
         observation = Observation()
@@ -164,11 +168,16 @@ def ingest_bronze(files: DataFrame, lake: Lake, batches=None) -> DataFrame:
         if metrics:
             bad = bad.observe(observation, *metrics)
         write_batches(bad, lake.quarantine(), batches=sorted({d for d, _ in landed}), fmt=lake.fmt)
-        if metrics:
-            values = observation.get
-            quarantined = {c: int(values.get(f"q{i}") or 0) for i, c in enumerate(combos)}
-    except Exception as exc:
-        failures["quarantine"] = exc
+        if not metrics:
+            return {}
+        values = observation.get
+        return {c: int(values.get(f"q{i}") or 0) for i, c in enumerate(combos)}
+
+    tasks = {feed: (lambda f=feed: load(f)) for feed in schemas.FEEDS}
+    tasks["quarantine"] = quarantine
+    results, failures = run_independent(tasks, workers=len(tasks))
+    loaded = {(d, feed): n for feed in schemas.FEEDS for d, n in results.get(feed, {}).items()}
+    quarantined = results.get("quarantine", {})
     status = spark.createDataFrame(
         [
             (d, f, loaded.get((str(d), f), 0), quarantined.get((str(d), f), 0))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln import schemas
+from kiln.operators.concurrency import run_independent
 from kiln.plans import gold as gold_plans
 from kiln.plans.bronze import LayerFailure, ingest_bronze, landed_feed_batches
 from kiln.plans.silver import CLEANERS
@@ -159,23 +160,24 @@ def run_silver(
     feeds were attempted if any failed.
     """
     dates = _dates(batches)
-    failures: dict[str, BaseException] = {}
-    status: list[tuple] = []
-    for feed in schemas.FEEDS:
-        try:
-            source = (
-                bronze[feed]
-                if bronze is not None
-                else read_table(spark, lake.bronze(feed), schemas.feed_schema(feed), lake.fmt)
-            )
-            rows, observation, names = observe_batch_counts(_in_batches(source, dates), dates)
-            rows_out = write_batches(CLEANERS[feed](rows), lake.silver(feed), batches=dates, fmt=lake.fmt)
-            rows_in = read_observed(observation, names)
-            for d in dates:
-                if rows_in.get(d, 0) > 0:
-                    status.append((feed, dt.date.fromisoformat(d), rows_in[d], rows_out.get(d, 0)))
-        except Exception as exc:
-            failures[feed] = exc
+
+    def clean(feed: str) -> list[tuple]:
+        source = (
+            bronze[feed]
+            if bronze is not None
+            else read_table(spark, lake.bronze(feed), schemas.feed_schema(feed), lake.fmt)
+        )
+        rows, observation, names = observe_batch_counts(_in_batches(source, dates), dates)
+        rows_out = write_batches(CLEANERS[feed](rows), lake.silver(feed), batches=dates, fmt=lake.fmt)
+        rows_in = read_observed(observation, names)
+        return [
+            (feed, dt.date.fromisoformat(d), rows_in[d], rows_out.get(d, 0))
+            for d in dates
+            if rows_in.get(d, 0) > 0
+        ]
+
+    results, failures = run_independent({feed: (lambda f=feed: clean(f)) for feed in schemas.FEEDS})
+    status = [row for feed in schemas.FEEDS for row in results.get(feed, [])]
     if failures:
         raise LayerFailure("silver", _silver_status_df(spark, status), failures)
     return status
@@ -210,16 +212,11 @@ def run_gold(spark: SparkSession, lake: Lake, run_date, fact_variant: str = "lat
     """
     run_date = validate_run_date(run_date)
     tables = gold_plans.build_gold(read_silver(spark, lake), run_date, as_of=run_date, fact_variant=fact_variant)
-    failures: dict[str, BaseException] = {}
-    status = []
-    for name in gold_plans.GOLD_TABLES:
-        try:
-            rows = write_snapshot(
-                tables[name].select(*GOLD_SCHEMAS[name].fieldNames()), lake.gold(name), lake.fmt
-            )
-            status.append((name, rows, run_date))
-        except Exception as exc:
-            failures[name] = exc
+    def write(name: str) -> int:
+        return write_snapshot(tables[name].select(*GOLD_SCHEMAS[name].fieldNames()), lake.gold(name), lake.fmt)
+
+    results, failures = run_independent({name: (lambda n=name: write(n)) for name in gold_plans.GOLD_TABLES})
+    status = [(name, results[name], run_date) for name in gold_plans.GOLD_TABLES if name in results]
     if failures:
         raise LayerFailure("gold", spark.createDataFrame(status, GOLD_STATUS_SCHEMA), failures)
     return status
@@ -257,18 +254,17 @@ def run_export(
     """
     run_date = validate_run_date(run_date)
     targets = targets or warehouse_targets(lake)
-    failures: dict[str, BaseException] = {}
-    status = []
-    for source, (name, target) in targets.items():
-        try:
-            rows = read_table(spark, lake.gold(source), GOLD_SCHEMAS[source], lake.fmt).where(
-                F.col(BATCH) == F.lit(run_date.isoformat()).cast("date")
-            )
-            expected = (gold_rows or {}).get(source)
-            held, _ = load_date(spark, rows, target, run_date, expected)
-            status.append((name, held, run_date))
-        except Exception as exc:
-            failures[name] = exc
+    def export(source: str, target: Target) -> int:
+        rows = read_table(spark, lake.gold(source), GOLD_SCHEMAS[source], lake.fmt).where(
+            F.col(BATCH) == F.lit(run_date.isoformat()).cast("date")
+        )
+        held, _ = load_date(spark, rows, target, run_date, (gold_rows or {}).get(source))
+        return held
+
+    results, failures = run_independent(
+        {name: (lambda s=source, t=target: export(s, t)) for source, (name, target) in targets.items()}
+    )
+    status = [(name, results[name], run_date) for _, (name, _t) in targets.items() if name in results]
     if failures:
         first = next(iter(failures.values()))
         if isinstance(first, PartialLoad):
