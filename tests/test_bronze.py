@@ -9,7 +9,7 @@ from pyspark.sql import Row
 
 from kiln.functions.csv_text import fields, is_well_formed
 from kiln.plans import bronze
-from tests.raw_reference import classify, split_csv
+from tests.raw_lines_model import classify, split_csv
 
 
 def test_tokenizer_edge_cases(spark):
@@ -33,7 +33,7 @@ def test_tokenizer_edge_cases(spark):
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_ingest_status_matches_reference(spark, small_dir, odd_dir, which):
+def test_ingest_status_matches_plain_python(spark, small_dir, odd_dir, which):
     tables = small_dir if which == "small" else odd_dir
     expected = collections.Counter()
     landed = set()
@@ -48,7 +48,7 @@ def test_ingest_status_matches_reference(spark, small_dir, odd_dir, which):
         assert r.rows_quarantined == expected[(r.ingest_date, r.feed, False)], r
 
 
-def test_quarantine_lines_match_reference(spark, odd_dir):
+def test_quarantine_lines_match_plain_python(spark, odd_dir):
     expected = {(p, n, t, d, f) for p, n, t, d, f, good, *_ in classify(odd_dir) if not good}
     got = {
         (r.path, r.line_no, r.text, r.ingest_date, r.feed)
@@ -57,7 +57,7 @@ def test_quarantine_lines_match_reference(spark, odd_dir):
     assert got == expected
 
 
-def test_scan_csv_rows_match_reference(spark, odd_dir):
+def test_scan_csv_rows_match_plain_python(spark, odd_dir):
     expected = {
         (p, n, *values, d)
         for p, n, _, d, f, good, values, _, _ in classify(odd_dir)
@@ -67,7 +67,7 @@ def test_scan_csv_rows_match_reference(spark, odd_dir):
     assert got == expected
 
 
-def test_conform_types_matches_reference(spark, odd_dir):
+def test_conform_types_matches_plain_python(spark, odd_dir):
     expected = {
         (p, n, *values, errors)
         for p, n, _, d, f, good, values, errors, shaped in classify(odd_dir)
