@@ -256,3 +256,11 @@ def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 SCAN_PARQUET_SQL = """
 SELECT order_id, product_id, quantity, unit_price, total_price, ingest_date FROM feed_order_items
 """
+
+
+def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined raw lines per feed, batch and reason, to watch the damage in
+    landed files over time."""
+    lines = raw_csv.landed_lines(read_feed_files(spark, tables_dir))
+    bad = raw_csv.bad_lines(raw_csv.parse_data_lines(raw_csv.data_lines(lines)))
+    return bad.groupBy("feed", BATCH, "reason").agg(F.count(F.lit(1)).alias("lines"))

@@ -406,3 +406,28 @@ SELECT d.order_date, count(*) FILTER (WHERE d.order_date = f.first_date) AS new_
        count(*) FILTER (WHERE d.order_date > f.first_date) AS returning_customers
 FROM d JOIN f USING (customer_id) GROUP BY d.order_date
 """
+
+
+def category_daily_revenue(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Lines, units and cent-rounded revenue per order date and product category;
+    sales whose product has no dimension row form the NULL category."""
+    dims = dim_products.where(F.col("product_id").isNotNull()).select("product_id", "category")
+    lines = fact.join(dims, "product_id", "left")
+    return lines.groupBy("order_date", "category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("quantity").cast("bigint")).alias("units"),
+        F.sum(cents("total_price")).cast("double").alias("revenue"),
+    )
+
+
+def category_daily_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_daily_revenue(report_fact(spark, tables_dir), _dim_products(spark, tables_dir))
+
+
+CATEGORY_DAILY_REVENUE_SQL = f"""{_FACT}, {gold.DIM_PRODUCTS_CTE_SQL}
+SELECT f.order_date, p.category, count(*) AS lines, CAST(sum(f.quantity) AS BIGINT) AS units,
+       CAST(sum(round(CAST(f.total_price AS DECIMAL(38, 6)), 2)) AS DOUBLE) AS revenue
+FROM fact_sales_latest f
+LEFT JOIN (SELECT * FROM dim_products WHERE product_id IS NOT NULL) p ON f.product_id = p.product_id
+GROUP BY f.order_date, p.category
+"""

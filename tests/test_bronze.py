@@ -122,3 +122,13 @@ def test_scan_parquet_refuses_other_layouts(spark, odd_dir, tmp_path):
     rows.drop("quantity").write.parquet(str(missing / "feed_order_items.parquet"))
     with pytest.raises(SchemaMismatch):
         bronze.scan_parquet(spark, str(missing))
+
+
+def test_quarantine_reason_counts_add_up(spark, odd_dir):
+    expected = collections.Counter(
+        (f, d) for _, _, _, d, f, good, *_ in classify(odd_dir) if not good
+    )
+    got = collections.Counter()
+    for r in bronze.quarantine_reason_counts(spark, odd_dir).collect():
+        got[(r.feed, r.ingest_date)] += r.lines
+    assert got == expected

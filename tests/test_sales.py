@@ -19,6 +19,7 @@ CASES = [
     (sales.customer_rfm_report, sales.CUSTOMER_RFM_SQL),
     (sales.cohort_retention_report, sales.COHORT_RETENTION_SQL),
     (sales.customer_first_order_report, sales.CUSTOMER_FIRST_ORDER_SQL),
+    (sales.category_daily_revenue_report, sales.CATEGORY_DAILY_REVENUE_SQL),
 ]
 
 
