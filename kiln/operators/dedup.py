@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -66,26 +66,37 @@ def mark_first_per_key(
 
     The flagged row is the one ``first_per_key`` keeps; all other rows of the
     key, exact copies of the kept row included, are flagged false. Identical
-    rows are first counted (a partial aggregation), joined to the kept row of
-    their key, then expanded back to their multiplicity, so row values survive
-    without numbering rows inside a group.
+    rows are first counted per input partition (a partial aggregation that
+    keeps copies from different input splits apart), joined to the kept row of
+    their key, then expanded back to their multiplicity. A group of copies
+    holding a large share of the data is thus expanded by many tasks, each
+    bounded by one input split; the kept copy is the first copy of the lowest
+    split that holds the kept row.
     """
     cols = df.columns
     first = first_per_key(df, keys, order_by).select(
         *[F.col(k).alias(f"_k_{k}") for k in keys], F.struct(*cols).alias("_first")
     )
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = (
+        df.withColumn("_split", F.spark_partition_id())
+        .groupBy(*cols, "_split")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
     cond = None
     for k in keys:
         c = counted[k].eqNullSafe(first[f"_k_{k}"])
         cond = c if cond is None else cond & c
     joined = counted.join(first, cond, "left")
     is_first = F.struct(*[joined[c] for c in cols]).eqNullSafe(F.col("_first"))
-    expanded = joined.select(
-        *[joined[c] for c in cols],
-        is_first.alias("_is_first"),
+    first_split = F.min(F.when(F.col("_is_first"), F.col("_split"))).over(Window.partitionBy(*keys))
+    marked = joined.select(*[joined[c] for c in cols], "_split", "_copies", is_first.alias("_is_first"))
+    marked = marked.withColumn("_first_split", first_split)
+    expanded = marked.select(
+        *cols,
+        "_is_first",
+        (F.col("_split") == F.col("_first_split")).alias("_in_first_split"),
         F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"),
     )
     return expanded.select(
-        *cols, (F.col("_is_first") & (F.col("_copy") == 1)).alias(flag)
+        *cols, (F.col("_is_first") & F.col("_in_first_split") & (F.col("_copy") == 1)).alias(flag)
     )
