@@ -45,11 +45,30 @@ def read_table(
         return spark.createDataFrame([], schema)
 
 
+def _first_partition_dir(spark: SparkSession, path: str) -> str | None:
+    """One ``column=value`` folder directly under ``path`` (one listing call)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and "=" in name and not name.startswith(("_", ".")):
+            return status.getPath().toString()
+    return None
+
+
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
+    """The stored table's schema, read from a single partition folder so the
+    cost does not grow with the number of batches (all partitions of a table
+    written through ``write_batches`` share one schema)."""
     if not path_exists(spark, path):
         return None
     try:
-        return spark.read.format(fmt).load(path).schema
+        one = _first_partition_dir(spark, path)
+        reader = spark.read.format(fmt)
+        if one is None:
+            return reader.load(path).schema
+        return reader.option("basePath", path).load(one).schema
     except AnalysisException:
         return None
 
