@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,11 @@ def merge_partitions(
     ``new_rows`` must carry the table's columns; keys of ``changed_keys`` that
     have no new row are deleted. NULL keys never match. Returns the partition
     values rewritten.
+
+    One small job lists the partitions concerned (at most one value per
+    partition reaches the driver), one stages the rebuilt partitions, one
+    swaps them in (observing which partitions still have rows, so emptied
+    ones are cleared without another pass).
     """
     existing = read_table(spark, path, schema, fmt)
     all_set = F.lit(True)
@@ -48,9 +53,7 @@ def merge_partitions(
     changed_keys = changed_keys.select(*keys).where(all_set).distinct()
     hit = existing.join(changed_keys, list(keys), "left_semi").select(partition_col)
     targets = hit.unionByName(new_rows.select(partition_col)).distinct()
-    affected = sorted(
-        date_text(r[0]) for r in targets.collect() if r[0] is not None
-    )
+    affected = sorted(date_text(r[0]) for r in targets.collect() if r[0] is not None)
     if not affected:
         return []
     in_affected = F.col(partition_col).isin(*[F.lit(a).cast(schema[partition_col].dataType) for a in affected])
@@ -70,14 +73,16 @@ def _overwrite_partitions(
 ) -> None:
     """Dynamic overwrite on ``partition_col``; affected values left without
     rows get an empty partition so their old rows disappear."""
-    staged.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        partition_col
-    ).save(path)
-    present = {
-        date_text(r[0])
-        for r in staged.select(partition_col).distinct().collect()
-        if r[0] is not None
-    }
+    written = Observation()
+    (
+        staged.observe(written, F.collect_set(F.col(partition_col).cast("string")).alias("values"))
+        .write.format(fmt)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .save(path)
+    )
+    present = {date_text(v) for v in (written.get.get("values") or []) if v is not None}
     for value in affected:
         if value not in present:
             empty = spark.createDataFrame([], staged.drop(partition_col).schema)
