@@ -28,15 +28,46 @@ def _ascending_nulls_last(columns: Sequence[str]) -> list[Column]:
     return fields
 
 
+def ranking(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> Column:
+    """The struct whose minimum is the row ``first_per_key`` keeps; its
+    ``_row`` field holds the row's columns other than ``keys``."""
+    rest = [c for c in df.columns if c not in keys]
+    return F.struct(*_ascending_nulls_last(order_by), F.struct(*rest).alias("_row"))
+
+
+def duplicates_per_split(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Per key and input split: the rows that are not the key's kept row.
+
+    Returns ``keys``, ``_duplicates`` (rows of that split other than the kept
+    row) and ``_kept`` (the kept row's struct, on the one split that holds it,
+    else NULL). Rows are counted per input split with a partial aggregation,
+    and the window that finds the key's overall first row only sees one
+    record per split, so a key holding a large share of the rows is spread
+    over many small records.
+    """
+    per_split = (
+        df.withColumn("_split", F.spark_partition_id())
+        .groupBy(*keys, "_split")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(ranking(df, keys, order_by)).alias("_best"))
+    )
+    w = Window.partitionBy(*keys)
+    per_split = per_split.withColumn("_overall", F.min("_best").over(w))
+    holder = F.min(F.when(F.col("_best") == F.col("_overall"), F.col("_split"))).over(w)
+    per_split = per_split.withColumn("_holds", F.col("_split") == holder)
+    return per_split.select(
+        *keys,
+        (F.col("_n") - F.when(F.col("_holds"), 1).otherwise(0)).alias("_duplicates"),
+        F.when(F.col("_holds"), F.col("_overall._row")).alias("_kept"),
+    )
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the first by ``order_by`` ascending, NULLs last.
 
     Columns outside ``keys`` and ``order_by`` break remaining ties, so the
     result never depends on partitioning or arrival order.
     """
-    rest = [c for c in df.columns if c not in keys]
-    ranked = F.struct(*_ascending_nulls_last(order_by), F.struct(*rest).alias("_row"))
-    kept = df.groupBy(*keys).agg(F.min(ranked).alias("_first"))
+    kept = df.groupBy(*keys).agg(F.min(ranking(df, keys, order_by)).alias("_first"))
     return kept.select(*keys, "_first._row.*").select(*df.columns)
 
 

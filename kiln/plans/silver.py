@@ -21,7 +21,7 @@ from kiln import schemas
 from kiln.session import fresh_folder
 from kiln.sources.feeds import read_feed
 from kiln.sources.tables import read_table, write_batches
-from kiln.operators.dedup import first_per_key, mark_first_per_key
+from kiln.operators.dedup import duplicates_per_split, first_per_key, mark_first_per_key
 from kiln.operators.rules import (
     Rule,
     allowed_values,
@@ -185,22 +185,60 @@ def rejected_rows(feed: str, bronze: DataFrame) -> DataFrame:
     return CLASSIFIERS[feed](bronze).where(F.col("rule").isNotNull())
 
 
+def _dedup_then_rules_summary(bronze: DataFrame, key: str, order: list[str], rules: list[Rule]) -> DataFrame:
+    """(ingest_date, record_key, rule) of dropped rows for a feed that
+    deduplicates first: every non-kept row is a duplicate, the kept row
+    fails the first rule it breaks, if any."""
+    per_split = duplicates_per_split(bronze, [BATCH, key], order)
+    dups = per_split.where(F.col("_duplicates") > 0).select(
+        BATCH,
+        F.col(key).alias("record_key"),
+        F.explode(F.array_repeat(F.lit("duplicate"), F.col("_duplicates").cast("int"))).alias("rule"),
+    )
+    kept = per_split.where(F.col("_kept").isNotNull()).select(BATCH, key, "_kept.*")
+    failed = kept.select(BATCH, F.col(key).alias("record_key"), first_failed_rule(rules).alias("rule")).where(
+        F.col("rule").isNotNull()
+    )
+    return dups.unionByName(failed)
+
+
+def _rules_summary(bronze: DataFrame, key: str, rules: list[Rule]) -> DataFrame:
+    return bronze.select(BATCH, F.col(key).alias("record_key"), first_failed_rule(rules).alias("rule")).where(
+        F.col("rule").isNotNull()
+    )
+
+
+def _orders_summary(bronze: DataFrame) -> DataFrame:
+    dated = _orders_dated(bronze)
+    invalid = _rules_summary(dated, "order_id", order_rules())
+    valid = apply_rules(dated, order_rules())
+    dups = duplicates_per_split(valid, [BATCH, "order_id"], ORDER_ORDER).where(F.col("_duplicates") > 0)
+    dup_rows = dups.select(
+        BATCH,
+        F.col("order_id").alias("record_key"),
+        F.explode(F.array_repeat(F.lit("duplicate"), F.col("_duplicates").cast("int"))).alias("rule"),
+    )
+    return invalid.unionByName(dup_rows)
+
+
 def rejected_summary(bronze_by_feed: dict[str, DataFrame]) -> DataFrame:
-    """(feed, ingest_date, record_key, rule) for every dropped row of every feed."""
-    parts = []
+    """(feed, ingest_date, record_key, rule) for every dropped row of every feed.
+
+    Built from counts rather than from the full reject rows: duplicates are
+    counted per key and input split, and only kept rows are tested against
+    the rules, so no row is joined back to its key's kept row.
+    """
+    parts = {
+        "customers": _dedup_then_rules_summary(bronze_by_feed["customers"], "customer_id", CUSTOMER_ORDER, customer_rules()),
+        "products": _dedup_then_rules_summary(bronze_by_feed["products"], "product_id", PRODUCT_ORDER, product_rules()),
+        "orders": _orders_summary(bronze_by_feed["orders"]),
+        "order_items": _rules_summary(bronze_by_feed["order_items"], "order_id", order_item_rules()),
+        "inventory_updates": _rules_summary(bronze_by_feed["inventory_updates"], "update_id", inventory_rules()),
+    }
+    out = None
     for feed in schemas.FEEDS:
-        rows = rejected_rows(feed, bronze_by_feed[feed])
-        parts.append(
-            rows.select(
-                F.lit(feed).alias("feed"),
-                F.col(BATCH),
-                F.col(schemas.FEED_KEYS[feed]).alias("record_key"),
-                F.col("rule"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        part = parts[feed].select(F.lit(feed).alias("feed"), BATCH, "record_key", "rule")
+        out = part if out is None else out.unionByName(part)
     return out
 
 

@@ -46,3 +46,16 @@ def test_rejected_rows_keep_full_values(spark, odd_dir):
     rejected = silver.rejected_rows("orders", raw).drop("rule")
     # every rejected row is a real input row, raw timestamp included
     assert rejected.exceptAll(raw).count() == 0
+
+
+def test_summary_equals_full_reject_rows_across_partitions(spark, odd_dir):
+    bronze = {f: df.repartition(5) for f, df in silver.bronze_feeds(spark, odd_dir).items()}
+    summary = silver.rejected_summary(bronze)
+    full = None
+    for feed in schemas.FEEDS:
+        part = silver.rejected_rows(feed, bronze[feed]).select(
+            F.lit(feed).alias("feed"), "ingest_date", F.col(schemas.FEED_KEYS[feed]).alias("record_key"), "rule"
+        )
+        full = part if full is None else full.unionByName(part)
+    assert summary.exceptAll(full).count() == 0
+    assert full.exceptAll(summary).count() == 0
