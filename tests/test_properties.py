@@ -59,3 +59,58 @@ def test_customers_match_rules_and_ignore_partitioning(spark, data):
             key=lambda r: tuple(str(v) for v in r),
         )
         assert got == want
+
+
+products = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.sampled_from(["p1", "p2"])),
+        st.one_of(st.none(), st.sampled_from(["A", "b", "é"])),
+        st.one_of(st.none(), st.sampled_from(["", " ", "Books", "home"])),
+        st.one_of(st.none(), st.sampled_from([-1.0, 0.0, 2.5, 10.0])),
+        st.one_of(st.none(), st.sampled_from([0, 5])),
+        st.sampled_from(D),
+    ),
+    max_size=20,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(products)
+def test_products_dedup_before_filtering(spark, data):
+    groups = {}
+    for r in data:
+        groups.setdefault((r[5], r[0]), []).append(r)
+    want = []
+    for (batch, key), members in groups.items():
+        first = min(members, key=lambda r: _sort_key((r[1], r[2], r[3], r[4])))
+        if first[3] is not None and first[3] > 0 and first[2] not in (None, ""):
+            want.append(first)
+    df = spark.createDataFrame(data, schemas.feed_schema("products")).repartition(2)
+    got = [tuple(r) for r in silver.clean_products(df).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+T0 = dt.datetime(2025, 9, 1, 8, 0, 0)
+orders = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.sampled_from(["o1", "o2"])),
+        st.one_of(st.none(), st.sampled_from(["c1", "c2"])),
+        st.one_of(st.none(), st.sampled_from([T0, T0 + dt.timedelta(hours=5), T0 + dt.timedelta(days=1)])),
+        st.one_of(st.none(), st.sampled_from(["completed", "processing", "canceled", "Completed", " processing"])),
+        st.sampled_from(D),
+    ),
+    max_size=20,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(orders)
+def test_orders_filter_before_dedup(spark, data):
+    dated = [(o, c, t.date() if t else None, s, b) for o, c, t, s, b in data if s in ("completed", "processing")]
+    groups = {}
+    for r in dated:
+        groups.setdefault((r[4], r[0]), []).append(r)
+    want = [min(m, key=lambda r: _sort_key((r[1], r[2], r[3]))) for m in groups.values()]
+    df = spark.createDataFrame(data, schemas.feed_schema("orders")).repartition(2)
+    got = [tuple(r) for r in silver.clean_orders(df).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
