@@ -114,3 +114,39 @@ def test_orders_filter_before_dedup(spark, data):
     df = spark.createDataFrame(data, schemas.feed_schema("orders")).repartition(2)
     got = [tuple(r) for r in silver.clean_orders(df).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+movements = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.sampled_from(["u1", "u2", "u3"])),
+        st.one_of(st.none(), st.sampled_from(["p1", "p2"])),
+        st.one_of(
+            st.none(),
+            st.sampled_from([T0, dt.datetime(2025, 9, 1, 23, 59, 59, 999999), dt.datetime(2025, 9, 2, 0, 0, 0)]),
+        ),
+        st.one_of(st.none(), st.sampled_from([-10, 0, 5, 50])),
+        st.sampled_from(D),
+    ),
+    max_size=20,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(movements)
+def test_inventory_balance_counts_every_kept_movement(spark, data):
+    from kiln.plans import gold
+
+    kept = [
+        r for r in data
+        if r[3] not in (None, 0) and r[2] is not None and r[2] < dt.datetime.combine(r[4] + dt.timedelta(days=1), dt.time())
+    ]
+    want = {}
+    for _, product, ts, change, _ in kept:
+        total, last = want.get(product, (0, None))
+        want[product] = (total + change, ts if last is None or ts > last else last)
+    df = spark.createDataFrame(data, schemas.feed_schema("inventory_updates")).repartition(2)
+    got = {
+        r.product_id: (r.stock_quantity, r.last_updated)
+        for r in gold.current_inventory(silver.clean_inventory(df), D[1]).collect()
+    }
+    assert got == want
