@@ -120,3 +120,15 @@ def test_backfill_resumes_and_is_idempotent(spark, small_dir):
         built = gold.build_gold(silver_rows, d, as_of=d)
         assert counts[("fact_sales", d)] == built["fact_sales"].count()
         assert counts[("current_inventory", d)] == built["current_inventory"].count()
+
+
+def test_write_refuses_a_changed_column_type(spark):
+    from kiln.sources.tables import TableSchemaMismatch
+
+    path = fresh_folder(spark, "typed")
+    good = spark.createDataFrame([("a", 1, pipeline.validate_run_date("2025-09-01"))], "k string, n int, ingest_date date")
+    write_batches(good, path)
+    changed = spark.createDataFrame([("a", "1", pipeline.validate_run_date("2025-09-02"))], "k string, n string, ingest_date date")
+    with pytest.raises(TableSchemaMismatch):
+        write_batches(changed, path)
+    assert read_table(spark, path, good.schema).count() == 1
