@@ -49,21 +49,18 @@ def _gram_hashes(hashes: Column, size: int) -> Column:
     ).otherwise(F.array().cast("array<bigint>"))
 
 
-def fingerprints(df: DataFrame, short_spans: list[int]) -> DataFrame:
-    """Add ``prints``, an array of ``(at, span, print)``, to rows with ``words``.
+def fingerprints(df: DataFrame, *keep: str) -> DataFrame:
+    """One row ``(at, span, print)`` per fingerprint of ``words``, with the columns ``keep``.
 
-    ``at`` is the position of the fingerprint's first word. ``short_spans`` are
-    the lengths below ``SPAN`` for which every run of words is a fingerprint.
-
-    The steps are separate columns because each is read at every position. Unnest
-    ``prints`` with an ``_outer`` generator: for the others Spark derives a filter
+    ``at`` is the position of the fingerprint's first word. Hashes and their
+    minima are separate columns because each is read at every position. They are
+    unnested by an ``_outer`` generator: for the others Spark derives a filter
     and copies it, with all steps written out inside each other, below them.
     """
     width = SPAN - WORD_GRAM + 1
-    kept = [c for c in df.columns]
     df = df.withColumn("_hash", F.transform("words", lambda w: F.xxhash64(w)))
-    df = df.withColumn("_gram", _gram_hashes(F.col("_hash"), WORD_GRAM))
-    gram, least = F.col("_gram"), F.col("_least")
+    df = df.withColumn("_gram", _gram_hashes(F.col("_hash"), WORD_GRAM)).drop("_hash")
+    gram, least, i = F.col("_gram"), F.col("_least"), F.col("_window")
     df = df.withColumn(
         "_least",
         F.when(
@@ -75,32 +72,25 @@ def fingerprints(df: DataFrame, short_spans: list[int]) -> DataFrame:
         ).otherwise(F.array().cast("array<bigint>")),
     )
     # The kept position changes when the smallest hash leaves the window or a smaller one enters.
-    changes = F.filter(
-        F.when(F.size(least) > 0, F.sequence(F.lit(0), F.size(least) - 1)).otherwise(
-            F.array().cast("array<int>")
-        ),
-        lambda i: (i == 0)
-        | (F.get(gram, i - 1) == F.get(least, i - 1))
-        | (F.get(least, i) < F.get(least, i - 1)),
+    changed = (
+        (i == 0) | (F.get(gram, i - 1) == F.get(least, i - 1)) | (F.col("print") < F.get(least, i - 1))
     )
-    winnowed = F.transform(
-        changes,
-        lambda i: F.struct(
-            (i + F.array_position(F.slice(gram, i + 1, width), F.get(least, i)) - 1).cast("int").alias("at"),
-            F.lit(SPAN).alias("span"),
-            F.get(least, i).alias("print"),
-        ),
-    )
-    short = [_every_run(F.col("_hash"), m) for m in short_spans]
-    return df.select(*kept, F.concat(winnowed, *short).alias("prints"))
+    rows = df.select("*", F.posexplode_outer(least).alias("_window", "print")).where(changed)
+    at = i + F.array_position(F.slice(gram, i + 1, width), F.col("print")) - 1
+    return rows.select(*keep, at.cast("int").alias("at"), F.lit(SPAN).alias("span"), "print")
 
 
-def _every_run(hashes: Column, size: int) -> Column:
-    """Every run of ``size`` words as a fingerprint."""
-    return F.transform(
-        _gram_hashes(hashes, size),
-        lambda h, i: F.struct(i.cast("int").alias("at"), F.lit(size).alias("span"), h.alias("print")),
-    )
+def short_fingerprints(df: DataFrame, spans: list[int], *keep: str) -> DataFrame:
+    """Like ``fingerprints``, for every run of words of the given lengths."""
+
+    def every_run(size: int) -> Column:
+        return F.transform(
+            _gram_hashes(F.col("_hash"), size),
+            lambda h, i: F.struct(i.cast("int").alias("at"), F.lit(size).alias("span"), h.alias("print")),
+        )
+
+    df = df.withColumn("_hash", F.transform("words", lambda w: F.xxhash64(w)))
+    return df.select(*keep, F.inline_outer(F.concat(*[every_run(m) for m in spans])))
 
 
 def _item_prints(items: DataFrame) -> DataFrame:
@@ -114,9 +104,9 @@ def _item_prints(items: DataFrame) -> DataFrame:
         F.col("words").alias("around"),
         "item_id",
     )
-    long = fingerprints(words.where(F.size("words") >= SPAN), [])
+    long = fingerprints(words.where(F.size("words") >= SPAN), "item_id", "words")
     before = F.least(F.col("at"), F.lit(SPAN - WORD_GRAM))
-    winnowed = long.select("item_id", "words", F.inline_outer("prints")).select(
+    winnowed = long.select(
         "span",
         "print",
         before.alias("before"),
@@ -172,14 +162,14 @@ def shared_spans(docs: DataFrame, items: DataFrame, max_broadcast: int = MAX_BRO
     docs = docs.select(
         "doc_id", F.xxhash64("text").alias("_text"), words_of(F.col("text")).alias("words")
     )
-    found = fingerprints(docs, short)
-    if sum(r["count"] for r in known) <= max_broadcast:
-        matches = found.select("doc_id", "_text", "words", F.inline_outer("prints")).join(
-            F.broadcast(prints), ["span", "print"]
-        )
-    else:
-        hits = found.select("doc_id", "_text", F.inline_outer("prints")).join(prints, ["span", "print"])
-        matches = _same_document(hits, docs.dropDuplicates(["doc_id", "_text"]))
+    broadcast = sum(r["count"] for r in known) <= max_broadcast
+    keep = ["doc_id", "_text", *(["words"] if broadcast else [])]
+    found = fingerprints(docs, *keep)
+    if short:
+        found = found.unionAll(short_fingerprints(docs, short, *keep))
+    matches = found.join(F.broadcast(prints) if broadcast else prints, ["span", "print"])
+    if not broadcast:
+        matches = _same_document(matches, docs.dropDuplicates(["doc_id", "_text"]))
     ends = F.struct("start", (F.col("start") + F.col("span")).alias("end"))
     grouped = (
         _shared_spans(matches)
