@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Texts are handed to numpy in blocks of about this many bytes, so that the
 # working arrays of one task stay small whatever the batch size. A longer text
@@ -44,3 +45,13 @@ def text_blocks(
         starts = np.flatnonzero(np.diff(block, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(int(start), int(end - start))
+
+
+def rows_with_ids(docs: DataFrame, ids: DataFrame, column: str, max_broadcast: int = 1_000_000) -> DataFrame:
+    """Rows of ``docs`` whose ``column`` is in ``ids`` (distinct values of one long column).
+
+    The ids are counted first. Up to ``max_broadcast`` (8 MB) they are broadcast
+    and the texts stay where they are; more ids are joined by a shuffle.
+    """
+    few = ids.count() <= max_broadcast
+    return docs.join(F.broadcast(ids) if few else ids, column, "left_semi")
