@@ -40,10 +40,9 @@ def components_of_links(links: DataFrame) -> DataFrame:
     """
     checkpoint_dir(links.sparkSession)
     left, right = links.columns
-    links = links.select(F.col(left).alias("a"), F.col(right).alias("b")).dropna()
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    loops = links.where("a = b").select("a").distinct().checkpoint()
-    edges = edges.distinct().checkpoint()
+    links = links.dropna().select(F.greatest(left, right).alias("a"), F.least(left, right).alias("b"))
+    links = links.distinct().checkpoint()
+    edges, loops = links.where("a != b"), links.where("a = b")
     while True:
         edges = _merge_smaller(_towards_smallest(edges)).checkpoint()
         # Done when every node has one link and that leads to a node without one.
