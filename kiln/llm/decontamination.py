@@ -22,7 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.tables import read_table
+from kiln.llm.tables import match_rows, read_table
+from kiln.session import checkpoint_dir
 
 SPAN = 10
 WORD_GRAM = 5
@@ -214,8 +215,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, max_broadcast: int = M
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that share no span with an item, with all their columns."""
-    keyed = docs.withColumn("_text", F.xxhash64("text"))
-    return _same_document(keyed, shared_spans(docs, items).select("doc_id", "_text"), "left_anti").drop("_text")
+    checkpoint_dir(docs.sparkSession)
+    found = shared_spans(docs, items).select("doc_id", F.col("_text").alias("text_hash")).checkpoint()
+    return match_rows(docs, found, "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

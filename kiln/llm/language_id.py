@@ -191,6 +191,16 @@ def fit(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Lang
     return train([x for _, x in order], [lang for lang, _ in order])
 
 
+def _answers(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
+    """Language and calibrated score of each text."""
+    known = np.array([has_letter(t) for t in texts.to_pylist()])
+    if not model.languages:
+        return [UNDETERMINED] * len(known), np.zeros(len(known))
+    p = model.probabilities(model.logits(*spaced_bytes(texts)))
+    names = [model.languages[b] if k else UNDETERMINED for b, k in zip(p.argmax(axis=1), known)]
+    return names, np.where(known, p.max(axis=1), 0.0)
+
+
 def identify(docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Add ``lang_pred``, ``lang_score`` and ``lang_accepted`` to ``docs``.
 
@@ -202,16 +212,8 @@ def identify(docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            data, offsets = spaced_bytes(block.column("text"))
-            known = np.array([has_letter(t) for t in block.column("text").to_pylist()]) & bool(model.languages)
-            names = [UNDETERMINED] * len(known)
-            score = np.zeros(len(known))
-            if model.languages:
-                p = model.probabilities(model.logits(data, offsets))
-                best = p.argmax(axis=1)
-                names = [model.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
-                score = np.where(known, p.max(axis=1), 0.0)
-            added = [pa.array(names, pa.string()), pa.array(score), pa.array(known & (score >= min_confidence))]
+            names, score = _answers(block.column("text"), model)
+            added = [pa.array(names, pa.string()), pa.array(score), pa.array(score >= min_confidence)]
             yield pa.RecordBatch.from_arrays(
                 [*block.columns, *added], names=[*block.schema.names, "lang_pred", "lang_score", "lang_accepted"]
             )
@@ -226,6 +228,16 @@ def identify(docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_
     return docs.mapInArrow(classify, schema)
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """The rows of ``docs`` that ``identify`` accepts, with all their columns as they are."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            yield block.filter(pa.array(_answers(block.column("text"), model)[1] >= min_confidence))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A fifth of all documents, by checksum of the id, that training never sees."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(True))

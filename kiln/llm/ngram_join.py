@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.llm.blocks import meet_in_blocks
 from kiln.llm.shingles import mix, shingle_sets
-from kiln.llm.tables import read_table, rows_with_ids, text_blocks
+from kiln.llm.tables import match_rows, read_table, rows_with_ids, text_blocks
 from kiln.operators.graph import components_of_links
 from kiln.session import checkpoint_dir
 
@@ -77,8 +78,13 @@ def _set_rows(size: int):
             sets = [(len(s), _set_key(s)) for s in shingle_sets(block.column("text"), size)]
             counts, keys = zip(*sets)
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.int64())],
-                names=["doc_id", "n_shingles", "set_key"],
+                [
+                    block.column("doc_id"),
+                    block.column("text_hash"),
+                    pa.array(counts, pa.int64()),
+                    pa.array(keys, pa.int64()),
+                ],
+                names=["doc_id", "text_hash", "n_shingles", "set_key"],
             )
 
     return rows
@@ -210,17 +216,20 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     distinct runs of ``shingle_words`` words; a text of fewer words has one, of
     all its words.
 
-    One row per input row: ``doc_id``, ``n_shingles``, ``n_links`` (other
-    documents it is linked with) and ``component_id`` (the smallest ``doc_id``
-    reachable by links). A NULL text or one without words has no shingles and no
+    One row per input row: ``doc_id``, ``text_hash`` (Spark's ``xxhash64``),
+    ``n_shingles``, ``n_links`` (other documents it is linked with) and
+    ``component_id`` (the smallest ``doc_id`` reachable by links) and ``group`` (a number that only linked rows share). A NULL text or one without words has no shingles and no
     links. A row without ``doc_id`` is compared with nothing and has a NULL
-    component. Rows with the same id are documents of their own that share a
-    component only if they are linked. Other columns are ignored.
+    component. Rows with the same id are documents of their own. Other columns are ignored.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    nodes = docs.mapInArrow(_set_rows(shingle_words), "doc_id long, n_shingles long, set_key long").checkpoint()
+    nodes = (
+        docs.withColumn("text_hash", F.xxhash64("text"))
+        .mapInArrow(_set_rows(shingle_words), "doc_id long, text_hash long, n_shingles long, set_key long")
+        .checkpoint()
+    )
     sets = (
         nodes.where("doc_id is not null and n_shingles > 0")
         .groupBy("set_key")
@@ -259,14 +268,16 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     )
     smallest = groups.groupBy("group").agg(F.min("first_id").alias("component_id"))
     groups = groups.join(smallest, "group").select(
-        "set_key", "component_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        "set_key", "group", "component_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     linked = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     return nodes.join(groups, "set_key", "left").select(
         "doc_id",
+        "text_hash",
         "n_shingles",
         F.when(linked, F.col("n_links")).otherwise(0).alias("n_links"),
         F.when(linked, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(linked, F.col("group")).alias("group"),
     )
 
 
@@ -282,17 +293,27 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     dealt = members.join(size.select("cluster", parts.alias("parts")), "cluster").withColumn(
         "part", F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int")
     )
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    small = F.col("parts") == 1
-    return met.select(
-        "set_key",
-        "copies",
-        "cluster",
-        "part",
-        F.when(small, F.pmod("cluster", F.lit(bins))).otherwise(F.col("cluster")).alias("bin"),
-        F.when(small, -1).otherwise(F.least("part", "other")).alias("i"),
-        F.when(small, -1).otherwise(F.greatest("part", "other")).alias("j"),
-    )
+    return meet_in_blocks(dealt, "cluster", bins).select("set_key", "copies", "cluster", "part", "bin", "i", "j")
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group that ``similar_documents`` finds.
+
+    The row with the smallest ``doc_id`` stays, with all its columns; of rows with
+    that id too, the one with the smallest text hash. Of repeated rows one stays.
+    Rows without words or without ``doc_id`` all stay.
+    """
+    found = similar_documents(docs, shingle_words, percent).where("doc_id is not null and n_shingles > 0")
+    found = found.select("doc_id", "text_hash", "group").checkpoint()
+    name = F.struct("doc_id", "text_hash")
+    stays = found.groupBy("group").agg(F.min(name).alias("stays"))
+    goes = found.join(stays, "group").where(name != F.col("stays")).select("doc_id", "text_hash").distinct()
+    kept = match_rows(docs, goes.checkpoint(), "left_anti")
+    repeated = found.groupBy("doc_id", "text_hash").count().where("count > 1").drop("count").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    once = match_rows(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return match_rows(kept, repeated, "left_anti").unionAll(once)
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

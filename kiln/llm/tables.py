@@ -55,3 +55,18 @@ def rows_with_ids(docs: DataFrame, ids: DataFrame, column: str, max_broadcast: i
     """
     few = ids.count() <= max_broadcast
     return docs.join(F.broadcast(ids) if few else ids, column, "left_semi")
+
+
+def match_rows(docs: DataFrame, rows: DataFrame, how: str, max_broadcast: int = 1_000_000) -> DataFrame:
+    """Rows of ``docs`` that are (``how`` = ``left_semi``) or aren't (``left_anti``) listed in ``rows``.
+
+    ``rows`` is a stored table of ``doc_id`` and ``text_hash`` (``xxhash64`` of
+    the text). It is counted and broadcast if small, else joined by a shuffle.
+    All columns of ``docs`` stay, whatever their names.
+    """
+    few = rows.count() <= max_broadcast
+    same = F.col("docs.doc_id").eqNullSafe(F.col("listed.doc_id")) & (
+        F.xxhash64("docs.text") == F.col("listed.text_hash")
+    )
+    listed = (F.broadcast(rows) if few else rows).alias("listed")
+    return docs.alias("docs").join(listed, same, how).select("docs.*")
