@@ -1,17 +1,22 @@
 """Similarity self-join of documents on the Jaccard similarity of their word n-grams.
 
-Each document is a set of hashed shingles in one global order. Two sets that are
-similar enough can differ in at most D shingles, where D follows from their
-sizes. The prefix that is indexed is extended to the whole set and cut into
-D + 1 stretches of the global order: differences can spoil at most D of them, so
-one stretch, a combination of several shingles, is equal in both. Unlike single
-shingles, combinations are rare even where their shingles are frequent (a
-passage that many documents share), so such shingles pair up few documents.
-
-Documents with an equal combination form clusters. Only clustered documents are
-verified, exactly, by multiplying shingle incidence matrices block by block.
-Equal sets are verified once. No step writes all pairs of a group: tasks return
-each document's number of links and one link towards each connected group.
+Each document is a set of hashed shingles in one global order. If two sets are
+similar, the few shingles in which they differ cut what they share into
+stretches, and one stretch must have at least a certain length, which follows
+from the sets' sizes. So similar sets have some combination of neighbouring
+shingles in common, and only the smallest hash of every few neighbouring
+combinations needs to be indexed.
+
+Shingles on a noticeable share of all documents (passages that many documents
+hold) are a class of their own: they are left out at first, and the prefix of the
+order that is indexed reaches further for it. Sets that have little left without
+them are also indexed by single rare shingles, and those that consist of hardly
+anything else by combinations of frequent shingles.
+
+Documents with an equal key form clusters. Only clustered documents are verified,
+exactly, by multiplying shingle incidence matrices block by block. Equal sets are
+verified once. No step writes all pairs of a group: tasks return each document's
+number of links and one link towards each connected group.
 """
 
 from __future__ import annotations
@@ -31,39 +36,82 @@ from kiln.session import checkpoint_dir
 
 BLOCK_SHINGLES = 400_000  # shingles of one verification block, about 3 MB
 BLOCK_SETS = 1000
+MAX_FREQUENT = 1_000_000
 _COLUMNS = 4096  # shingles multiplied at once
 
 
-def size_bounds(largest: int, percent: int) -> np.ndarray:
-    """Smallest set size of each size class; similar sets lie in the same or the next class."""
-    bounds = [1]
-    while bounds[-1] <= largest:
-        bounds.append(-(-bounds[-1] * 100 // percent))
-        if bounds[-1] == bounds[-2]:
-            bounds[-1] += 1
-    return np.array([*bounds, -(-bounds[-1] * 100 // percent) + 1])
+def shared_stretch(size: int, left: int, percent: int) -> int:
+    """Least length of the longest stretch that a set shares with any similar set.
+
+    ``left`` of the set's ``size`` shingles are looked at. If ``a`` of them are
+    missing in the other set, that has at most ``b`` others, and what is shared
+    lies in at most a + b + 1 stretches. The quotient is monotone in ``a``, so
+    its ends are enough.
+    """
+    most = size * (100 - percent) / 100
+    return int(min(np.ceil((left - a) / ((size - a) * 100 / percent - size + a + 1) - 1e-9) for a in (0, most)))
+
+
+def _runs(shingles: np.ndarray, size: int, width: int) -> np.ndarray:
+    """Smallest hash of every ``width`` neighbouring runs of ``size`` shingles."""
+    count = len(shingles) - size + 1
+    if count < 1:
+        return shingles[:0]
+    total = np.zeros(count, np.uint64)
+    for k in range(size):
+        total = mix(total + shingles[k : k + count])
+    if width > 1:
+        total = np.lib.stride_tricks.sliding_window_view(total, min(width, count)).min(axis=1)
+    return np.unique(total)
+
+
+def combinations(shingles: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
+    """Keys of one sorted set; every similar set has one of them too.
+
+    ``frequent`` is the sorted class of frequent shingles. A pair shares a stretch
+    as long as the better of both sets' guarantees. If that holds a whole run, both
+    have the run's key (indexing fewer neighbours keeps all keys of indexing
+    more); else both sets have short guarantees and are indexed further.
+    """
+    size = max(1, percent // max(100 - percent, 1) // 2)
+    place = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
+    rare = shingles[frequent[place] != shingles] if len(frequent) else shingles
+    stretch = shared_stretch(len(shingles), len(rare), percent)
+    keys = [_runs(rare, size, max(1, stretch - size + 1))]
+    if stretch < size:
+        keys.append(mix(rare + np.uint64(1)))
+    if stretch < 1:
+        whole = shared_stretch(len(shingles), len(shingles), percent)
+        keys.append(mix(_runs(shingles, size, max(1, whole - size + 1)) + np.uint64(2)))
+        if whole < size:
+            keys.append(mix(shingles + np.uint64(3)))
+    return np.concatenate(keys)
+
+
+def _common_in_blocks(size: int):
+    """Shingles on at least one in 200 texts of a block, and on three of them, with their counts."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            found, counts = np.unique(np.concatenate(list(shingle_sets(block.column("text"), size))), return_counts=True)
+            often = counts >= max(3, block.num_rows / 200)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "texts"]
+            )
+
+    return rows
 
 
-def combinations(shingles: np.ndarray, percent: int, bounds: np.ndarray) -> np.ndarray:
-    """Hashes of the shingle combinations of one sorted set.
+def frequent_shingles(docs: DataFrame, size: int, total: int) -> np.ndarray:
+    """The class of frequent shingles: those on about one in a thousand documents or more.
 
-    The set is cut once for partners of its own and smaller size class and once
-    for its own and larger ones. Every similar set has one of the hashes too.
+    Any class gives right results, it only has to be the same for all documents.
+    At most ``MAX_FREQUENT`` shingles (8 MB) are in it.
     """
-    if len(shingles) == 0:
-        return shingles
-    size_class = int(np.searchsorted(bounds, len(shingles), side="right")) - 1
-    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
-    found = []
-    for scheme in (size_class, size_class + 1):
-        largest = int(bounds[scheme + 1]) - 1
-        parts = (100 - percent) * 2 * largest // (100 + percent) + 1
-        cuts = np.arange(parts + 1, dtype=np.float64) * (2.0**64 / parts)
-        cuts = np.searchsorted(shingles, np.minimum(cuts, 2.0**64 - 2048).astype(np.uint64))
-        cuts[-1] = len(shingles)
-        label = np.arange(parts, dtype=np.uint64) + np.uint64(scheme << 40)
-        found.append(mix(totals[cuts[1:]] - totals[cuts[:-1]] + mix(label)))
-    return np.concatenate(found)
+    counts = docs.mapInArrow(_common_in_blocks(size), "shingle long, texts long").groupBy("shingle")
+    often = counts.agg(F.sum("texts").alias("texts")).where(F.col("texts") >= max(20, total / 1000))
+    rows = often.orderBy(F.desc("texts"), "shingle").limit(MAX_FREQUENT).select("shingle").toArrow()
+    return np.sort(rows.column("shingle").to_numpy().view(np.uint64))
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -90,7 +138,7 @@ def _set_rows(size: int):
     return rows
 
 
-def _combination_rows(size: int, percent: int, bounds: np.ndarray):
+def _combination_rows(size: int, percent: int, frequent: np.ndarray):
     """Rows ``(combination, set_key)``, each combination once per block of texts.
 
     Other sets of the block with the same combination are linked to its first
@@ -101,7 +149,9 @@ def _combination_rows(size: int, percent: int, bounds: np.ndarray):
         for block in text_blocks(batches):
             keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for shingles in shingle_sets(block.column("text"), size):
-                keys.append(combinations(shingles, percent, bounds))
+                if len(shingles) == 0:
+                    continue
+                keys.append(combinations(shingles, percent, frequent))
                 nodes.append(np.full(len(keys[-1]), _set_key(shingles)))
             key, node = np.concatenate(keys), np.concatenate(nodes)
             order = np.argsort(key, kind="stable")
@@ -235,12 +285,11 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
         .groupBy("set_key")
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"))
     )
-    largest = nodes.agg(F.max("n_shingles")).first()[0] or 0
+    named = docs.where("doc_id is not null")
+    frequent = frequent_shingles(named, shingle_words, nodes.count())
     links = (
-        docs.where("doc_id is not null")
-        .mapInArrow(
-            _combination_rows(shingle_words, percent, size_bounds(largest, percent)),
-            "combination long, set_key long",
+        named.mapInArrow(
+            _combination_rows(shingle_words, percent, frequent), "combination long, set_key long"
         )
         .repartition("combination")
         .sortWithinPartitions("combination")
