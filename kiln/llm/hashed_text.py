@@ -87,11 +87,19 @@ def linear_scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     return np.bincount(of, weights[ids], minlength=len(texts))
 
 
-def sample_features(labelled: DataFrame, label: str, max_docs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features of about ``max_docs`` rows, drawn evenly by a hash of their texts.
+def draw_rows(labels: DataFrame, max_rows: int) -> DataFrame:
+    """About ``max_rows`` rows of ``(doc_id, label)``, drawn evenly by a hash of the id; twice as many at most."""
+    labels = labels.toDF("doc_id", "label").select(F.col("doc_id").cast("long"), F.col("label").cast("int")).dropna()
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    return labels.where(draw < max_rows / max(1, labels.count())).limit(2 * max_rows)
+
+
+def sample_features(docs: DataFrame, chosen: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features of the texts of ``docs`` that ``chosen``, made by ``draw_rows``, names.
 
     Returns ``(text, feature id)`` pairs as two arrays, and the integer labels.
-    Order and choice do not depend on how the table is partitioned.
+    The order does not depend on how the tables are partitioned. Few rows are
+    chosen, so they are broadcast and the texts stay where they are.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +111,8 @@ def sample_features(labelled: DataFrame, label: str, max_docs: int) -> tuple[np.
                 [block.column("label"), pa.array(lists, pa.list_(pa.int32()))], names=["label", "ids"]
             )
 
-    usable = labelled.select(F.col(label).cast("int").alias("label"), "text").dropna()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    found = usable.where(draw < max_docs / max(1, usable.count())).mapInArrow(rows, "label int, ids array<int>")
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
+    found = texts.join(F.broadcast(chosen), "doc_id").select("label", "text").mapInArrow(rows, "label int, ids array<int>")
     table = found.toArrow()
     lists = [x.values.to_numpy() for x in table.column("ids")]
     labels = table.column("label").to_numpy()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.llm.descent import minimise
-from kiln.llm.hashed_text import N_FEATURES, dense, linear_scores, sample_features, telling_features
+from kiln.llm.hashed_text import N_FEATURES, dense, draw_rows, linear_scores, sample_features, telling_features
 from kiln.llm.tables import read_table, text_blocks
 
 MAX_DOCS = 8000  # rated documents that the model is fitted on
@@ -77,13 +77,13 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, penalty: float = 1.0) -> tuple
     return found[:width], _in_order(found[width:])
 
 
-def fit(rated: DataFrame, max_docs: int = MAX_DOCS) -> OrdinalModel:
-    """Fit on about ``max_docs`` rows with a ``text`` and a whole-number ``grade`` from 0.
+def fit(docs: DataFrame, ratings: DataFrame, max_docs: int = MAX_DOCS) -> OrdinalModel:
+    """Fit on about ``max_docs`` documents with a whole-number ``grade`` from 0 in ``ratings``.
 
     Grades that do not occur are left out. With fewer than two grades every text
     gets the only one's place.
     """
-    of, ids, grade = sample_features(rated, "grade", max_docs)
+    of, ids, grade = sample_features(docs, draw_rows(ratings.select("doc_id", "grade"), max_docs))
     found, place = np.unique(grade, return_inverse=True)
     if len(found) < 2:
         return OrdinalModel(np.zeros(N_FEATURES), np.zeros(0))
@@ -130,11 +130,13 @@ def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     Ratings have three grades: one point for good quality, one for not being toxic.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    ratings = read_table(spark, tables_dir, "labels").where(
-        "quality in (0, 1) and toxic in (0, 1)"
-    ).select(F.col("doc_id").alias("_id"), (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
-    rated = docs.where(~is_held_out(F.col("doc_id"))).join(ratings, F.col("doc_id") == F.col("_id"))
-    return grade_documents(docs, fit(rated)).select(
+    ratings = (
+        read_table(spark, tables_dir, "labels")
+        .where("quality in (0, 1) and toxic in (0, 1)")
+        .where(~is_held_out(F.col("doc_id")))
+        .select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+    )
+    return grade_documents(docs, fit(docs, ratings)).select(
         "doc_id",
         is_held_out(F.col("doc_id")).alias("held_out"),
         "expected_grade",

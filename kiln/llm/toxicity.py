@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.llm.descent import minimise
-from kiln.llm.hashed_text import N_FEATURES, dense, linear_scores, sample_features, telling_features
+from kiln.llm.hashed_text import N_FEATURES, dense, draw_rows, linear_scores, sample_features, telling_features
 from kiln.llm.tables import read_table, text_blocks
 
 MAX_DOCS = 8000  # documents that the model is fitted on
@@ -130,13 +130,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) -> Toxicit
 
     ``labels`` has ``doc_id`` and ``toxic``; values other than 0 and 1 are ignored.
     """
-    known = labels.select(F.col("doc_id").alias("_id"), F.col("toxic").alias("_toxic")).where("_toxic in (0, 1)")
-    same = F.col("doc_id") == F.col("_id")
-    parts = [
-        (docs.select("doc_id", "text").join(known, same).select("text", "_toxic"), max_docs - max_docs // 4),
-        (docs.select("doc_id", "text").join(known, same, "left_anti").select("text", F.lit(_UNKNOWN).alias("_toxic")), max_docs // 4),
-    ]
-    (of, ids, found), (of_2, ids_2, found_2) = (sample_features(part, "_toxic", n) for part, n in parts)
+    known = labels.select("doc_id", "toxic").where("toxic in (0, 1)")
+    ids = docs.select("doc_id", F.lit(_UNKNOWN))
+    others = draw_rows(ids.join(known, "doc_id", "left_anti"), max_docs // 4)
+    (of, ids, found), (of_2, ids_2, found_2) = (
+        sample_features(docs, chosen) for chosen in (draw_rows(known, max_docs - max_docs // 4), others)
+    )
     return train(
         np.concatenate([of, of_2 + len(found)]), np.concatenate([ids, ids_2]), np.concatenate([found, found_2])
     )

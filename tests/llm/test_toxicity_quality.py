@@ -50,7 +50,7 @@ def test_grades_of_unseen_texts(spark):
         return [(i, text, good + 1 - toxic) for i, text, toxic, good in rows]
 
     rated = spark.createDataFrame([*grades(rated_texts(3)), (-1, None, 1), (-2, "x", None)], "doc_id long, text string, grade int")
-    model = quality.fit(rated)
+    model = quality.fit(rated, rated)
     assert (np.diff(model.thresholds) > 0).all()
     test = grades(rated_texts(4))
     found = {r["doc_id"]: r for r in quality.grade_documents(table(spark, [r[:2] for r in test]), model).collect()}
@@ -63,7 +63,7 @@ def test_odd_texts_and_missing_labels(spark):
     docs, none = table(spark, odd_texts()), spark.createDataFrame([], "doc_id long, toxic int, grade int, text string")
     for scored in (
         toxicity.score_toxicity(docs, toxicity.fit(docs, none)),
-        quality.grade_documents(docs, quality.fit(none)),
+        quality.grade_documents(docs, quality.fit(docs, none)),
     ):
         assert scored.count() == len(odd_texts())
         assert scored.limit(0).count() == 0
