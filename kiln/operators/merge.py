@@ -1,92 +1,55 @@
-"""Merge changed rows into a partitioned table, rewriting only what they touch.
-
-Parquet files cannot be updated in place, so a merge is copy-on-write at
-partition granularity: the partitions that hold a changed key, plus the
-partitions the new rows go to, are rebuilt (kept rows + new rows), staged,
-and swapped in with a dynamic partition overwrite. Every other partition is
-left untouched. Staging first matters: the rebuilt partitions are computed
-from the very files they replace.
-
-Progress of batch-by-batch maintenance is kept in a small log table of
-applied batch dates, so a stopped sequence resumes from the first batch not
-applied and re-applying a logged batch is skipped.
+"""Tables kept up to date by appending changes and resolving them when read.
+
+Every batch stores what it recomputed in a partition of its own: all rows of the
+keys it touched, and a mark for touched keys that have no rows any more. Reading
+takes each key from the latest batch that touched it. No batch ever rewrites
+another one's files, so a write that stops midway damages only its own partition,
+and running the batch again replaces that partition from its unchanged inputs.
+
+Progress of batch-by-batch maintenance is kept in a small log table of applied
+batch dates: a stopped sequence resumes from the first batch not in the log.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.sources.tables import date_text, read_table, write_batches
-
-
-def merge_partitions(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    partition_col: str,
-    keys: Sequence[str],
-    changed_keys: DataFrame,
-    new_rows: DataFrame,
-    staging: str,
-    fmt: str = "parquet",
-) -> list[str]:
-    """Replace every row whose ``keys`` appear in ``changed_keys`` by ``new_rows``.
-
-    ``new_rows`` must carry the table's columns; keys of ``changed_keys`` that
-    have no new row are deleted. NULL keys never match. Returns the partition
-    values rewritten.
-
-    One small job lists the partitions concerned (at most one value per
-    partition reaches the driver), one stages the rebuilt partitions, one
-    swaps them in (observing which partitions still have rows, so emptied
-    ones are cleared without another pass).
-    """
-    existing = read_table(spark, path, schema, fmt)
-    all_set = F.lit(True)
-    for k in keys:
-        all_set = all_set & F.col(k).isNotNull()
-    changed_keys = changed_keys.select(*keys).where(all_set).distinct()
-    hit = existing.join(changed_keys, list(keys), "left_semi").select(partition_col)
-    targets = hit.unionByName(new_rows.select(partition_col)).distinct()
-    affected = sorted(date_text(r[0]) for r in targets.collect() if r[0] is not None)
-    if not affected:
-        return []
-    in_affected = F.col(partition_col).isin(*[F.lit(a).cast(schema[partition_col].dataType) for a in affected])
-    kept = existing.where(in_affected).join(changed_keys, list(keys), "left_anti")
-    content = kept.unionByName(new_rows.select(*schema.fieldNames()))
-    content.write.format(fmt).mode("overwrite").partitionBy(partition_col).save(staging)
-    staged = spark.read.format(fmt).schema(schema).load(staging)
-    if partition_col == "ingest_date":
-        write_batches(staged, path, batches=affected, fmt=fmt)
-    else:
-        _overwrite_partitions(spark, staged, path, partition_col, affected, fmt)
-    return affected
-
-
-def _overwrite_partitions(
-    spark: SparkSession, staged: DataFrame, path: str, partition_col: str, affected: list[str], fmt: str
+from kiln.sources.tables import date_text, read_table
+
+APPLIED = "applied"
+_HAS_ROW = "_has_row"
+
+
+def batch_number(day) -> int:
+    """A batch date as an ascending whole number (yyyymmdd)."""
+    return int(date_text(day).replace("-", ""))
+
+
+def store_changes(
+    path: str, schema: T.StructType, key: str, touched: DataFrame, rows: DataFrame, number: int, fmt: str = "parquet"
 ) -> None:
-    """Dynamic overwrite on ``partition_col``; affected values left without
-    rows get an empty partition so their old rows disappear."""
-    written = Observation()
-    (
-        staged.observe(written, F.collect_set(F.col(partition_col).cast("string")).alias("values"))
-        .write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .save(path)
+    """Store the current ``rows`` of all ``touched`` keys as change ``number``.
+
+    Keys in ``touched`` without a row count as removed. NULL keys are skipped.
+    Storing the same number again replaces exactly what it stored before.
+    """
+    touched = touched.select(key).where(F.col(key).isNotNull()).distinct()
+    content = touched.join(rows.select(*schema.fieldNames(), F.lit(True).alias(_HAS_ROW)), key, "left")
+    content.write.format(fmt).mode("overwrite").save(f"{path.rstrip('/')}/{APPLIED}={number}")
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: str, fmt: str = "parquet") -> DataFrame:
+    """The table after all stored changes: each key's rows from its latest change."""
+    stored = T.StructType(
+        [*schema.fields, T.StructField(_HAS_ROW, T.BooleanType()), T.StructField(APPLIED, T.LongType())]
     )
-    present = {date_text(v) for v in (written.get.get("values") or []) if v is not None}
-    for value in affected:
-        if value not in present:
-            empty = spark.createDataFrame([], staged.drop(partition_col).schema)
-            empty.write.format(fmt).mode("overwrite").save(f"{path.rstrip('/')}/{partition_col}={value}")
+    latest = F.max(APPLIED).over(Window.partitionBy(key))
+    changes = read_table(spark, path, stored, fmt).withColumn("_latest", latest)
+    return changes.where(F.col(_HAS_ROW) & (F.col(APPLIED) == F.col("_latest"))).select(*schema.fieldNames())
 
 
 # Log of applied batches.

@@ -1,9 +1,10 @@
 """Versioned (type 2) dimensions and current-state upserts, batch by batch.
 
-Both keep one small fact per key and apply a batch by joining it to the
-current rows of the keys it carries, so the work per batch grows with the
-batch, not with the history. Windows over a key only ever see that key's
-batches (one row per key and batch), never its raw rows.
+Both store each batch's cleaned rows (one per key) in the batch's own partition
+and work out versions or current values when the table is read. A batch never
+rewrites another one's partition, so applying batches again, or after a stop, ends
+in the same table. Windows over a key only ever see that key's batches (one row
+per key and batch), never its raw rows.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.operators.merge import merge_partitions
-from kiln.sources.tables import read_table
+from kiln.sources.tables import read_table, write_batches
 
 BATCH = "ingest_date"
 
@@ -46,126 +46,66 @@ def versions(rows: DataFrame, key: str, value_columns: Sequence[str]) -> DataFra
     return out.withColumn("is_current", F.col("valid_to").isNull())
 
 
-def versions_schema(key_schema: T.StructType, key: str, value_columns: Sequence[str]) -> T.StructType:
-    fields = [key_schema[key]] + [key_schema[c] for c in value_columns]
-    return T.StructType(
-        fields
-        + [
-            T.StructField("valid_from", T.DateType()),
-            T.StructField("valid_to", T.DateType()),
-            T.StructField("is_current", T.BooleanType()),
-        ]
-    )
+def batch_schema(row_schema: T.StructType, key: str, value_columns: Sequence[str]) -> T.StructType:
+    """Columns stored per batch: the key, its values and the batch date."""
+    return T.StructType([row_schema[c] for c in (key, *value_columns)] + [T.StructField(BATCH, T.DateType())])
 
 
 def apply_versions_batch(
     spark: SparkSession,
     path: str,
-    schema: T.StructType,
     key: str,
     value_columns: Sequence[str],
     batch_rows: DataFrame,
     batch_date,
-    staging: str,
     fmt: str = "parquet",
 ) -> None:
-    """Apply one batch (one row per key) to a stored type 2 table.
-
-    A key whose values changed gets its open version closed at the batch date
-    and a new open version; an unseen key gets its first version. A batch not
-    later than a key's open version (already applied, or older) changes
-    nothing for that key. The table is partitioned by ``valid_from``, so only
-    the partitions holding the closed versions and the batch's own partition
-    are rewritten.
+    """Store what one batch (one row per key) changes in a type 2 table.
+
+    Only rows that differ from the key's latest earlier stored row are kept, so
+    the table grows with the changes, not with the deliveries.
     """
     day = F.lit(str(batch_date)).cast("date")
-    b = batch_rows.where(F.col(key).isNotNull()).select(key, *value_columns).alias("b")
-    current = (
-        read_table(spark, path, schema, fmt)
-        .where(F.col("is_current"))
-        .join(b.select(key), key, "left_semi")
-        .alias("c")
-    )
-    j = b.join(current, F.col(f"b.{key}") == F.col(f"c.{key}"), "left")
-    seen = F.col("c.valid_from").isNotNull()
-    differs = ~_values("b", value_columns).eqNullSafe(_values("c", value_columns))
-    changed = ~seen | ((day > F.col("c.valid_from")) & differs)
-    j = j.where(changed)
-    opened = j.select(
-        F.col(f"b.{key}").alias(key),
-        *[F.col(f"b.{c}").alias(c) for c in value_columns],
-        day.alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"),
-        F.lit(True).alias("is_current"),
-    )
-    closed = j.where(seen).select(
-        F.col(f"c.{key}").alias(key),
-        *[F.col(f"c.{c}").alias(c) for c in value_columns],
-        F.col("c.valid_from").alias("valid_from"),
-        day.alias("valid_to"),
-        F.lit(False).alias("is_current"),
-    )
-    merge_partitions(
-        spark,
-        path,
-        schema,
-        "valid_from",
-        [key, "valid_from"],
-        closed.select(key, "valid_from"),
-        closed.unionByName(opened),
-        staging,
-        fmt,
+    batch = batch_rows.where(F.col(key).isNotNull()).select(key, *value_columns, day.alias(BATCH))
+    earlier = (
+        read_table(spark, path, batch.schema, fmt)
+        .where(F.col(BATCH) < day)
+        .join(batch.select(key), key, "left_semi")
+        .groupBy(key)
+        .agg(F.max(F.struct(BATCH, _values(None, value_columns).alias("v")))["v"].alias("_before"))
     )
+    changed = batch.join(earlier, key, "left").where(~_values(None, value_columns).eqNullSafe(F.col("_before")))
+    write_batches(changed.drop("_before"), path, batches=[batch_date], fmt=fmt)
 
 
-def upsert_schema(key_schema: T.StructType, key: str, value_columns: Sequence[str]) -> T.StructType:
-    fields = [key_schema[key]] + [key_schema[c] for c in value_columns]
-    return T.StructType(
-        fields
-        + [
-            T.StructField("first_ingest_date", T.DateType()),
-            T.StructField("last_ingest_date", T.DateType()),
-        ]
-    )
+def read_versions(
+    spark: SparkSession, path: str, schema: T.StructType, key: str, value_columns: Sequence[str], fmt: str = "parquet"
+) -> DataFrame:
+    """The type 2 table after all stored batches; ``schema`` holds key, values and batch."""
+    return versions(read_table(spark, path, schema, fmt), key, value_columns)
 
 
 def apply_upsert_batch(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    key: str,
-    value_columns: Sequence[str],
-    batch_rows: DataFrame,
-    batch_date,
-    staging: str,
-    fmt: str = "parquet",
+    path: str, key: str, value_columns: Sequence[str], batch_rows: DataFrame, dates: Sequence, fmt: str = "parquet"
 ) -> None:
-    """Merge one batch (one row per key) into a current-state table.
-
-    Unseen keys are inserted; known keys get the batch's values and
-    ``last_ingest_date`` when the batch is not older than their last merged
-    batch; ``first_ingest_date`` keeps the earliest batch seen. A batch older
-    than a key's last merged batch only moves ``first_ingest_date`` back if it
-    is earlier still, so merging batches in any order, or any batch twice,
-    ends in the same table. NULL keys are never merged. The table is
-    partitioned by ``first_ingest_date``: only the partitions holding the
-    batch's keys (and the batch's own partition for new keys) are rewritten.
+    """Store the rows of one or more batches (one row per key and batch) of a current-state table.
+
+    NULL keys are never merged. Batches may come in any order, and repeatedly.
     """
-    day = F.lit(str(batch_date)).cast("date")
-    b = batch_rows.where(F.col(key).isNotNull()).select(key, *value_columns).alias("b")
-    state = (
-        read_table(spark, path, schema, fmt)
-        .join(b.select(key), key, "left_semi")
-        .alias("s")
-    )
-    j = b.join(state, F.col(f"b.{key}") == F.col(f"s.{key}"), "left")
-    newer = F.col("s.last_ingest_date").isNull() | (day >= F.col("s.last_ingest_date"))
-    rows = j.select(
-        F.col(f"b.{key}").alias(key),
-        *[F.when(newer, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in value_columns],
-        F.least(F.col("s.first_ingest_date"), day).alias("first_ingest_date"),
-        F.greatest(F.col("s.last_ingest_date"), day).alias("last_ingest_date"),
-    )
-    merge_partitions(
-        spark, path, schema, "first_ingest_date", [key], rows.select(key), rows, staging, fmt
+    rows = batch_rows.where(F.col(key).isNotNull()).select(key, *value_columns, BATCH)
+    write_batches(rows, path, batches=dates, fmt=fmt)
+
+
+def current_state(rows: DataFrame, key: str, value_columns: Sequence[str]) -> DataFrame:
+    """Each key's values from its latest batch, with its first and last batch dates.
+
+    One grouped aggregation, combined before the shuffle.
+    """
+    latest = F.max(F.struct(BATCH, *value_columns)).alias("_latest")
+    state = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(BATCH).alias("first_ingest_date"), latest)
+    return state.select(
+        key,
+        *[F.col(f"_latest.{c}").alias(c) for c in value_columns],
+        "first_ingest_date",
+        F.col(f"_latest.{BATCH}").alias("last_ingest_date"),
     )

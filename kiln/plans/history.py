@@ -3,8 +3,8 @@
 Each job first stores the needed silver batches in a lake, then applies them
 in ascending batch order, logging every applied batch: a stopped sequence
 resumes from the first batch not in the log, and re-applying a logged batch
-is skipped. Per batch, only the keys present in that batch are read and only
-the partitions holding them are rewritten.
+is skipped. A batch writes only its own partition; the tables are resolved when
+they are read.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln import schemas
-from kiln.operators.merge import applied_batches, merge_partitions, record_batch
+from kiln.operators.merge import applied_batches, batch_number, read_latest, record_batch, store_changes
 from kiln.operators.versioning import (
     apply_upsert_batch,
     apply_versions_batch,
-    upsert_schema,
-    versions,
-    versions_schema,
+    batch_schema,
+    current_state,
+    read_versions,
 )
 from kiln.plans import gold
 from kiln.plans.silver import clean_customers, clean_order_items, clean_orders, clean_products
@@ -74,17 +74,14 @@ def apply_in_order(spark: SparkSession, lake: Lake, name: str, dates, apply_one)
 def maintain_versions(
     spark: SparkSession, lake: Lake, name: str, silver_rows: DataFrame, key: str, value_columns
 ) -> DataFrame:
-    schema = versions_schema(silver_rows.schema, key, value_columns)
+    schema = batch_schema(silver_rows.schema, key, value_columns)
     path = lake.gold(name)
 
     def apply_one(day):
-        apply_versions_batch(
-            spark, path, schema, key, value_columns, _batch(silver_rows, day), day,
-            lake.staging(name), lake.fmt,
-        )
+        apply_versions_batch(spark, path, key, value_columns, _batch(silver_rows, day), day, lake.fmt)
 
     apply_in_order(spark, lake, name, _batch_dates(silver_rows), apply_one)
-    return read_table(spark, path, schema, lake.fmt)
+    return read_versions(spark, path, schema, key, value_columns, lake.fmt)
 
 
 def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,17 +141,14 @@ def product_changes_between_batches(spark: SparkSession, tables_dir: str) -> Dat
 def maintain_upsert(
     spark: SparkSession, lake: Lake, name: str, silver_rows: DataFrame, key: str, value_columns
 ) -> DataFrame:
-    schema = upsert_schema(silver_rows.schema, key, value_columns)
+    schema = batch_schema(silver_rows.schema, key, value_columns)
     path = lake.gold(name)
 
     def apply_one(day):
-        apply_upsert_batch(
-            spark, path, schema, key, value_columns, _batch(silver_rows, day), day,
-            lake.staging(name), lake.fmt,
-        )
+        apply_upsert_batch(path, key, value_columns, _batch(silver_rows, day), [day], lake.fmt)
 
     apply_in_order(spark, lake, name, _batch_dates(silver_rows), apply_one)
-    return read_table(spark, path, schema, lake.fmt)
+    return current_state(read_table(spark, path, schema, lake.fmt), key, value_columns)
 
 
 def upsert_orders_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,14 +184,12 @@ FACT_SCHEMA = T.StructType(
 )
 
 
-def apply_fact_batch(
-    spark: SparkSession, path: str, silver_orders: DataFrame, silver_items: DataFrame, day, staging: str, fmt: str
-) -> None:
+def apply_fact_batch(path: str, silver_orders: DataFrame, silver_items: DataFrame, day, fmt: str = "parquet") -> None:
     """Bring the latest-variant fact up to date with batch ``day``.
 
     Only orders with a header or lines in the batch are recomputed, from their
-    silver history up to the batch; their old rows (in the partition of their
-    old header batch) are replaced. ``ingest_date`` is the header's batch.
+    silver history up to the batch, and stored as the batch's change; orders
+    absent from the batch are not touched. ``ingest_date`` is the header's batch.
     """
     touched = (
         _batch(silver_orders, day).select("order_id")
@@ -209,7 +201,7 @@ def apply_fact_batch(
     orders = silver_orders.where(upto).join(touched, "order_id", "left_semi")
     items = silver_items.where(upto).join(touched, "order_id", "left_semi")
     rows = gold.fact_sales_latest_by_header_batch(orders, items)
-    merge_partitions(spark, path, FACT_SCHEMA, BATCH, ["order_id"], touched, rows, staging, fmt)
+    store_changes(path, FACT_SCHEMA, "order_id", touched, rows, batch_number(day), fmt)
 
 
 def incremental_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,10 +213,10 @@ def incremental_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     dates = sorted(set(_batch_dates(orders)) | set(_batch_dates(items)))
 
     def apply_one(day):
-        apply_fact_batch(spark, path, orders, items, day, lake.staging("fact"), lake.fmt)
+        apply_fact_batch(path, orders, items, day, lake.fmt)
 
     apply_in_order(spark, lake, "fact_sales_incremental", dates, apply_one)
-    return read_table(spark, path, FACT_SCHEMA, lake.fmt)
+    return read_latest(spark, path, FACT_SCHEMA, "order_id", lake.fmt)
 
 
 # Reference SQL (DuckDB) over the raw feed views.
@@ -299,11 +291,4 @@ FROM fact_sales_latest f JOIN latest_orders o ON f.order_id = o.order_id
 def orders_current_state(cleaned_orders: DataFrame) -> DataFrame:
     """The state the order upsert reaches, computed in one pass: per order the
     values of its latest cleaned batch and its first and last batch dates."""
-    o = cleaned_orders.where(F.col("order_id").isNotNull())
-    first = o.groupBy(F.col("order_id").alias("_oid")).agg(
-        F.min(BATCH).alias("first_ingest_date"), F.max(BATCH).alias("last_ingest_date")
-    )
-    latest = o.join(
-        first, (F.col("order_id") == F.col("_oid")) & (F.col(BATCH) == F.col("last_ingest_date"))
-    )
-    return latest.select("order_id", *ORDER_STATE_COLUMNS, "first_ingest_date", "last_ingest_date")
+    return current_state(cleaned_orders, "order_id", ORDER_STATE_COLUMNS)

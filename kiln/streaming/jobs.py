@@ -7,9 +7,8 @@ a checkpoint folder, and is run until all landed files are processed
 
 Sinks are made exactly-once with ``foreachBatch``: each micro-batch first
 writes what it received into a partition named by its epoch (a replayed
-epoch overwrites its own partition, never adds to it), then rebuilds the
-derived tables for just the batches and keys it touched, with the same
-idempotent merges the batch jobs use. Aggregations that Spark can keep in its
+epoch overwrites its own partition, never adds to it), then stores what changed
+for just the batches and keys it touched, again in partitions of its own. Aggregations that Spark can keep in its
 state store (the inventory balance, the hourly revenue windows) use it
 directly.
 """
@@ -21,10 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln import schemas
-from kiln.operators.dedup import first_per_key
-from kiln.operators.merge import merge_partitions
+from kiln.operators.merge import read_latest, store_changes
 from kiln.operators.rules import apply_rules
-from kiln.operators.versioning import apply_upsert_batch, upsert_schema
+from kiln.operators.versioning import apply_upsert_batch, batch_schema, current_state
 from kiln.plans import gold
 from kiln.plans.bronze import QUARANTINE_SCHEMA
 from kiln.plans.history import FACT_SCHEMA, ORDER_STATE_COLUMNS, ORDER_STATE_STATUSES
@@ -57,6 +55,19 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def _cached(process):
+    """Keep a micro-batch in memory and on disk while ``process(df, epoch)`` reads it repeatedly."""
+
+    def run(df: DataFrame, epoch: int) -> None:
+        df.persist()
+        try:
+            process(df, epoch)
+        finally:
+            df.unpersist()
+
+    return run
+
+
 def _store_epoch(df: DataFrame, path: str, epoch: int) -> None:
     """Keep a micro-batch's rows under its own epoch partition (replay-safe)."""
     (
@@ -123,30 +134,30 @@ def dedup_movements(spark: SparkSession, landing: str, lake: Lake) -> DataFrame:
     """Cleaned movements where each update id passes once, whatever the redeliveries.
 
     Per id the row from the earliest batch wins (then the smallest product,
-    timestamp and change). Each micro-batch picks its best row per id and
-    merges it into the passed-movements table, keeping whichever row ranks
-    first; the table is the record of seen ids, so a redelivery, a replayed
-    micro-batch or a restart never lets an id through twice.
+    timestamp and change, NULLs last). The best row of every id seen so far lives
+    in the stream's checkpointed state, so neither a redelivery nor a restart
+    lets an id pass again. A micro-batch publishes the ids it saw, with the
+    state's row, in a partition of its own.
     """
-    stream = read_landing(spark, landing, MOVEMENT_SCHEMA)
+    order = ["product_id", "timestamp", "change"]
+    ranked = F.struct(BATCH, *[x for c in order for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    passed = (
+        apply_rules(read_landing(spark, landing, MOVEMENT_SCHEMA), inventory_rules())
+        .where(F.col("update_id").isNotNull())
+        .groupBy("update_id")
+        .agg(F.min(ranked).alias("first"))
+        .select("update_id", *[F.col(f"first.{c}").alias(c) for c in (*order, BATCH)])
+    )
     path = lake.gold("stream_dedup_inventory_updates")
-    order = [BATCH, "product_id", "timestamp", "change"]
 
-    def merge(df: DataFrame, epoch: int) -> None:
-        cleaned = apply_rules(df, inventory_rules()).where(F.col("update_id").isNotNull())
-        best = first_per_key(cleaned, ["update_id"], order)
-        existing = read_table(spark, path, MOVEMENT_SCHEMA).join(best.select("update_id"), "update_id", "left_semi")
-        winners = first_per_key(existing.unionByName(best), ["update_id"], order)
-        merge_partitions(
-            spark, path, MOVEMENT_SCHEMA, BATCH, ["update_id"], winners.select("update_id"), winners,
-            lake.staging("dedup"),
-        )
+    def publish(df: DataFrame, epoch: int) -> None:
+        store_changes(path, MOVEMENT_SCHEMA, "update_id", df, df, epoch)
 
     run_until_caught_up(
-        stream.writeStream.foreachBatch(merge),
+        passed.writeStream.outputMode("update").foreachBatch(_cached(publish)),
         lake.state("stream_dedup_checkpoint"),
     )
-    return read_table(spark, path, MOVEMENT_SCHEMA)
+    return read_latest(spark, path, MOVEMENT_SCHEMA, "update_id")
 
 
 # Current-state orders from the order stream.
@@ -156,13 +167,12 @@ def orders_upsert(spark: SparkSession, landing: str, lake: Lake) -> DataFrame:
     """Order deliveries merged into a current-state table as they stream in.
 
     A micro-batch stores what it received, re-cleans each batch date it
-    touched from everything received for that date, and merges those batches
-    in ascending order with the same order-independent merge as the batch job.
+    touched from everything received for that date, and replaces those dates'
+    partitions of the current-state table, which is resolved when it is read.
     """
     schema = schemas.feed_schema("orders")
     stream = read_landing(spark, landing, schema)
     received_path = lake.bronze("stream_orders")
-    state_schema = upsert_schema(silver_schema("orders"), "order_id", ORDER_STATE_COLUMNS)
     path = lake.gold("stream_orders_current")
 
     def merge(df: DataFrame, epoch: int) -> None:
@@ -171,14 +181,11 @@ def orders_upsert(spark: SparkSession, landing: str, lake: Lake) -> DataFrame:
         if not dates:
             return
         cleaned = clean_orders(_received(spark, received_path, schema, dates), statuses=ORDER_STATE_STATUSES)
-        for day in dates:
-            batch = cleaned.where(F.col(BATCH) == F.lit(str(day)).cast("date"))
-            apply_upsert_batch(
-                spark, path, state_schema, "order_id", ORDER_STATE_COLUMNS, batch, day, lake.staging("orders")
-            )
+        apply_upsert_batch(path, "order_id", ORDER_STATE_COLUMNS, cleaned, dates)
 
-    run_until_caught_up(stream.writeStream.foreachBatch(merge), lake.state("stream_orders_checkpoint"))
-    return read_table(spark, path, state_schema)
+    run_until_caught_up(stream.writeStream.foreachBatch(_cached(merge)), lake.state("stream_orders_checkpoint"))
+    stored = batch_schema(silver_schema("orders"), "order_id", ORDER_STATE_COLUMNS)
+    return current_state(read_table(spark, path, stored), "order_id", ORDER_STATE_COLUMNS)
 
 
 # Running daily revenue from order and line streams.
@@ -239,11 +246,11 @@ def daily_revenue_stream(spark: SparkSession, orders_landing: str, items_landing
         rows = gold.fact_sales_latest_by_header_batch(
             s_orders.join(touched, "order_id", "left_semi"), s_items.join(touched, "order_id", "left_semi")
         )
-        merge_partitions(spark, fact_path, FACT_SCHEMA, BATCH, ["order_id"], touched, rows, lake.staging("fact"))
+        store_changes(fact_path, FACT_SCHEMA, "order_id", touched, rows, epoch)
 
     stream = orders.unionByName(items)
-    run_until_caught_up(stream.writeStream.foreachBatch(update), lake.state("stream_revenue_checkpoint"))
-    return daily_revenue(read_table(spark, fact_path, FACT_SCHEMA))
+    run_until_caught_up(stream.writeStream.foreachBatch(_cached(update)), lake.state("stream_revenue_checkpoint"))
+    return daily_revenue(read_latest(spark, fact_path, FACT_SCHEMA, "order_id"))
 
 
 # Raw file ingest from landed lines.
@@ -276,12 +283,13 @@ def bronze_ingest_stream(spark: SparkSession, landing: str, lake: Lake) -> DataF
         if not dates:
             return
         lines = raw_csv.landed_lines(_received(spark, received_path, LINE_SCHEMA, dates).drop(BATCH))
-        parsed = raw_csv.parse_data_lines(raw_csv.data_lines(lines))
+        parsed = raw_csv.parse_data_lines(raw_csv.data_lines(lines)).persist()
         for feed in schemas.FEEDS:
             write_batches(raw_csv.typed_rows(parsed, feed), lake.bronze(feed), batches=dates)
         write_batches(
             raw_csv.bad_lines(parsed).select(*QUARANTINE_SCHEMA.fieldNames()), lake.quarantine(), batches=dates
         )
+        parsed.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(ingest), lake.state("stream_bronze_checkpoint"))
     return ingest_status(spark, lake, received_path)
@@ -331,14 +339,26 @@ SALES_EVENT_SCHEMA = T.StructType(
 )
 
 
-def hourly_revenue(spark: SparkSession, landing: str, lake: Lake, lateness: str = "2 days") -> DataFrame:
-    """Revenue per hour of order time, closed once the watermark passes.
+HOURLY_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("revenue", T.DoubleType()),
+    ]
+)
+
+
+def hourly_revenue(spark: SparkSession, landing: str, lake: Lake, lateness: str = "40 days") -> DataFrame:
+    """Revenue per hour of order time, open hours included.
 
-    Sales events (order time, line total) stream in batch by batch; the
-    watermark trails the latest order time seen by ``lateness``, and an
-    event older than the watermark when it arrives is dropped rather than
-    reopening a closed hour. Windows are appended to a Parquet table once
-    final, so the state store only holds the open hours.
+    Sales events (order time, line total) stream in batch by batch. The watermark
+    trails the latest order time seen by ``lateness``; an event older than that
+    when it arrives is dropped, so the state store holds a bounded number of
+    hours. Orders normally arrive up to 29 days after they were placed, and some
+    are dated 10 days ahead of their batch and push the watermark forward, so the
+    default leaves room for both and one day more. Every micro-batch publishes
+    the new totals of the hours it changed.
     """
     stream = read_landing(spark, landing, SALES_EVENT_SCHEMA)
     windows = (
@@ -356,16 +376,12 @@ def hourly_revenue(spark: SparkSession, landing: str, lake: Lake, lateness: str
         )
     )
     path = lake.gold("stream_hourly_revenue")
+
+    def publish(df: DataFrame, epoch: int) -> None:
+        store_changes(path, HOURLY_SCHEMA, "window_start", df, df, epoch)
+
     run_until_caught_up(
-        windows.writeStream.outputMode("append").format("parquet").option("path", path),
+        windows.writeStream.outputMode("update").foreachBatch(_cached(publish)),
         lake.state("stream_hourly_revenue_checkpoint"),
     )
-    schema = T.StructType(
-        [
-            T.StructField("window_start", T.TimestampType()),
-            T.StructField("window_end", T.TimestampType()),
-            T.StructField("lines", T.LongType()),
-            T.StructField("revenue", T.DoubleType()),
-        ]
-    )
-    return read_table(spark, path, schema)
+    return read_latest(spark, path, HOURLY_SCHEMA, "window_start")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from kiln.operators.versioning import versions
 from kiln.plans import gold, history
-from kiln.plans.silver import clean_products
+from kiln.plans.silver import clean_order_items, clean_orders, clean_products
 from kiln.session import fresh_folder
 from kiln.sources.feeds import read_feed
 from kiln.sources.lake import Lake
@@ -41,8 +43,7 @@ def test_incremental_versions_equal_bulk_versions(spark, small_dir):
     dates = history._batch_dates(stored)
     for d in dates[:3]:
         history.apply_versions_batch(
-            spark, lake.gold("h"), inc.schema, "product_id", history.PRODUCT_VERSION_COLUMNS,
-            history._batch(stored, d), d, lake.staging("h"),
+            spark, lake.gold("h"), "product_id", history.PRODUCT_VERSION_COLUMNS, history._batch(stored, d), d
         )
     again = history.maintain_versions(spark, lake, "h", stored, "product_id", history.PRODUCT_VERSION_COLUMNS)
     assert again.exceptAll(bulk.select(*inc.columns)).count() == 0
@@ -50,18 +51,57 @@ def test_incremental_versions_equal_bulk_versions(spark, small_dir):
 
 
 def test_incremental_fact_equals_rebuild_after_each_batch(spark, small_dir):
-    from kiln.plans.silver import clean_order_items, clean_orders
-
     lake = Lake(fresh_folder(spark, "fact"))
     orders = history._store(clean_orders(read_feed(spark, small_dir, "orders")), lake.silver("orders"))
     items = history._store(clean_order_items(read_feed(spark, small_dir, "order_items")), lake.silver("order_items"))
     path = lake.gold("fact")
     dates = history._batch_dates(orders)[:6]
     for d in dates:
-        history.apply_fact_batch(spark, path, orders, items, d, lake.staging("f"), "parquet")
-        history.apply_fact_batch(spark, path, orders, items, d, lake.staging("f"), "parquet")
+        history.apply_fact_batch(path, orders, items, d)
+        history.apply_fact_batch(path, orders, items, d)
         upto = F.col("ingest_date") <= F.lit(d)
         rebuilt = gold.fact_sales_latest(orders.where(upto), items.where(upto), d).drop("ingest_date")
-        current = history.read_table(spark, path, history.FACT_SCHEMA).drop("ingest_date")
+        current = history.read_latest(spark, path, history.FACT_SCHEMA, "order_id").drop("ingest_date")
         assert current.exceptAll(rebuilt).count() == 0
         assert rebuilt.exceptAll(current).count() == 0
+
+
+def files_of(folder):
+    return {p: p.stat().st_mtime_ns for p in Path(folder).rglob("part-*")}
+
+
+def test_no_batch_writes_another_partition(spark, small_dir):
+    lake = Lake(fresh_folder(spark, "parts"))
+    orders = history._store(clean_orders(read_feed(spark, small_dir, "orders")), lake.silver("orders"))
+    items = history._store(clean_order_items(read_feed(spark, small_dir, "order_items")), lake.silver("order_items"))
+    path, before = lake.gold("fact"), {}
+    for d in history._batch_dates(orders)[:4]:
+        history.apply_fact_batch(path, orders, items, d)
+        now = files_of(path.removeprefix("file:"))
+        assert before.items() <= now.items() and len(now) > len(before)
+        before = now
+
+
+@pytest.mark.parametrize("job", [history.incremental_fact_sales, history.upsert_orders_current, history.product_price_history])
+def test_stopped_sequence_ends_like_a_clean_run(spark, odd_dir, monkeypatch, job):
+    """The job stops while it replaces a batch's partition, before the batch is logged, and runs again."""
+    clean = job(spark, odd_dir)
+    lake = Lake(fresh_folder(spark, "stopped"))
+    monkeypatch.setattr(history, "Lake", lambda root: lake)
+    record, seen = history.record_batch, []
+
+    def stop(spark, log, day, fmt="parquet"):
+        seen.append(day)
+        if len(seen) == 4:
+            table = max(Path(lake.gold("").removeprefix("file:")).iterdir(), key=lambda p: p.stat().st_mtime_ns)
+            newest = max(table.rglob("part-*"), key=lambda p: p.stat().st_mtime_ns)
+            newest.unlink()  # an overwrite removes the old files before it commits new ones
+            raise RuntimeError("stopped")
+        record(spark, log, day, fmt)
+
+    monkeypatch.setattr(history, "record_batch", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        job(spark, odd_dir)
+    monkeypatch.setattr(history, "record_batch", record)
+    again = job(spark, odd_dir)
+    assert again.exceptAll(clean).isEmpty() and clean.exceptAll(again).isEmpty()
