@@ -20,20 +20,20 @@ from pyspark.sql import types as T
 
 # One field: quoted (possessive, so long values never backtrack) or bare.
 FIELD_PATTERN = '"(?:[^"]++|"")*+"|[^,"]*+'
-LINE_PATTERN = f"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+$"
+LINE_PATTERN = f"^(?:{FIELD_PATTERN})(?:,(?:{FIELD_PATTERN}))*+\\z"
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# Whole-text forms accepted for each declared type.
-INT_PATTERN = "^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Whole-text forms accepted for each declared type. \z is the very end; $ would also match before a last line break.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def strip_line_end(text: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def strip_bom(text: Column) -> Column:

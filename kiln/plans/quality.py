@@ -153,12 +153,12 @@ def unit_price_mismatch(silver_items: DataFrame, dim_products: DataFrame) -> Dat
 def line_total_mismatch(raw_items: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Per batch: raw lines checked and lines whose total disagrees with
     quantity times unit price (a NULL total disagrees)."""
-    checked = raw_items.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
+    checked = F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
     expected = F.col("quantity").cast("double") * F.col("unit_price")
     bad = F.col("total_price").isNull() | (F.abs(F.col("total_price") - expected) > tolerance)
-    return checked.groupBy(BATCH).agg(
-        F.count(F.lit(1)).alias("rows_checked"),
-        F.count(F.when(bad, True)).alias("rows_mismatched"),
+    return raw_items.groupBy(BATCH).agg(
+        F.count(F.when(checked, True)).alias("rows_checked"),
+        F.count(F.when(checked & bad, True)).alias("rows_mismatched"),
     )
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln import schemas
@@ -413,11 +413,10 @@ def order_details(
     """Each silver order line of a batch with its order header (same batch) and
     the customer's latest clean record as of that batch.
 
-    The customer side is an as-of lookup: per (order line batch, customer) the
-    silver customer row with the greatest batch not after the line's batch.
-    It is expressed as an equi-join on customer id followed by a grouped
-    ``max`` over the matching customer batches, so no customer history is
-    collected in one place.
+    The customer side is an as-of lookup: each (customer, batch) with an order
+    takes the silver customer row with the greatest batch not after it. Both
+    sides are reduced to one row per customer and batch, put in one sequence, and
+    the last customer row is carried forward.
     """
     o = silver_orders.where(F.col("order_id").isNotNull())
     i = silver_items.where(F.col("order_id").isNotNull())
@@ -428,16 +427,20 @@ def order_details(
     keys = lines.where(F.col("customer_id").isNotNull()).select("customer_id", BATCH).distinct()
     c = silver_customers_df.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
-        F.col(BATCH).alias("_customer_batch"),
-        F.col("name").alias("customer_name"),
-        F.col("email").alias("customer_email"),
+        BATCH,
+        F.struct(F.col("name").alias("customer_name"), F.col("email").alias("customer_email")).alias("_customer"),
     )
-    candidates = keys.join(c, "customer_id").where(F.col("_customer_batch") <= F.col(BATCH))
-    latest = candidates.groupBy("customer_id", BATCH).agg(
-        F.max(F.struct("_customer_batch", "customer_name", "customer_email")).alias("_c")
-    ).select(
-        "customer_id", BATCH, F.col("_c.customer_name").alias("customer_name"),
-        F.col("_c.customer_email").alias("customer_email"),
+    known = keys.withColumn("_asked", F.lit(True)).join(c, ["customer_id", BATCH], "full")
+    so_far = Window.partitionBy("customer_id").orderBy(BATCH)
+    latest = (
+        known.withColumn("_c", F.last("_customer", ignorenulls=True).over(so_far))
+        .where("_asked")
+        .select(
+            "customer_id",
+            BATCH,
+            F.col("_c.customer_name").alias("customer_name"),
+            F.col("_c.customer_email").alias("customer_email"),
+        )
     )
     out = lines.join(latest, ["customer_id", BATCH], "left")
     return out.select(

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from kiln import schemas
 
 
+FOOTER_READERS = 16  # files whose footers are read at the same time
+
+
 class SchemaMismatch(ValueError):
     """A stored file's columns or types differ from the declared schema."""
 
@@ -30,12 +35,19 @@ def _check_schema(stored: T.StructType, declared: T.StructType, source: str) ->
 def scan_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` with a declared schema, refusing other layouts.
 
-    The stored schema (taken from file footers, no data scanned) must contain
-    every declared column with exactly the declared type; otherwise the read
-    fails before any row is returned. Extra stored columns are not read.
+    Every file (by its footer, no data is scanned) must contain each declared
+    column with exactly the declared type; otherwise the read fails before any
+    row is returned. Columns that folder names add count as stored in each file.
+    Extra stored columns are not read.
     """
-    stored = spark.read.parquet(path).schema
-    _check_schema(stored, schema, path)
+    table = spark.read.parquet(path)
+    _check_schema(table.schema, schema, path)
+    files = table.inputFiles()
+    if len(files) > 1:
+        reader = spark.read.option("basePath", path)
+        with ThreadPoolExecutor(FOOTER_READERS) as pool:
+            for file, stored in zip(files, pool.map(lambda f: reader.parquet(f).schema, files)):
+                _check_schema(stored, schema, file)
     return spark.read.schema(schema).parquet(path)
 
 
