@@ -30,15 +30,24 @@ def batch_number(day) -> int:
 
 
 def store_changes(
-    path: str, schema: T.StructType, key: str, touched: DataFrame, rows: DataFrame, number: int, fmt: str = "parquet"
+    path: str,
+    schema: T.StructType,
+    key: str,
+    touched: DataFrame | None,
+    rows: DataFrame,
+    number: int,
+    fmt: str = "parquet",
 ) -> None:
     """Store the current ``rows`` of all ``touched`` keys as change ``number``.
 
-    Keys in ``touched`` without a row count as removed. NULL keys are skipped.
+    Keys in ``touched`` without a row count as removed. Without ``touched``, the
+    change only holds keys that have rows. NULL keys are skipped.
     Storing the same number again replaces exactly what it stored before.
     """
-    touched = touched.select(key).where(F.col(key).isNotNull()).distinct()
-    content = touched.join(rows.select(*schema.fieldNames(), F.lit(True).alias(_HAS_ROW)), key, "left")
+    content = rows.where(F.col(key).isNotNull()).select(*schema.fieldNames(), F.lit(True).alias(_HAS_ROW))
+    if touched is not None:
+        keys = touched.select(key).where(F.col(key).isNotNull()).distinct()
+        content = keys.join(content, key, "left")
     content.write.format(fmt).mode("overwrite").save(f"{path.rstrip('/')}/{APPLIED}={number}")
 
 

@@ -151,10 +151,10 @@ def dedup_movements(spark: SparkSession, landing: str, lake: Lake) -> DataFrame:
     path = lake.gold("stream_dedup_inventory_updates")
 
     def publish(df: DataFrame, epoch: int) -> None:
-        store_changes(path, MOVEMENT_SCHEMA, "update_id", df, df, epoch)
+        store_changes(path, MOVEMENT_SCHEMA, "update_id", None, df, epoch)
 
     run_until_caught_up(
-        passed.writeStream.outputMode("update").foreachBatch(_cached(publish)),
+        passed.writeStream.outputMode("update").foreachBatch(publish),
         lake.state("stream_dedup_checkpoint"),
     )
     return read_latest(spark, path, MOVEMENT_SCHEMA, "update_id")
@@ -378,10 +378,10 @@ def hourly_revenue(spark: SparkSession, landing: str, lake: Lake, lateness: str
     path = lake.gold("stream_hourly_revenue")
 
     def publish(df: DataFrame, epoch: int) -> None:
-        store_changes(path, HOURLY_SCHEMA, "window_start", df, df, epoch)
+        store_changes(path, HOURLY_SCHEMA, "window_start", None, df, epoch)
 
     run_until_caught_up(
-        windows.writeStream.outputMode("update").foreachBatch(_cached(publish)),
+        windows.writeStream.outputMode("update").foreachBatch(publish),
         lake.state("stream_hourly_revenue_checkpoint"),
     )
     return read_latest(spark, path, HOURLY_SCHEMA, "window_start")
