@@ -82,14 +82,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     return kept.select(*keys, F.col("_last._by").alias(by), "_last._row.*").select(*df.columns)
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def mark_first_per_key(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str], flag: str = "_kept"
 ) -> DataFrame:

@@ -99,32 +99,6 @@ def parse_once(lines: DataFrame) -> DataFrame:
     return raw_csv.parse_data_lines(raw_csv.data_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def bronze_status(spark: SparkSession, lake: Lake, landed: list[tuple]) -> DataFrame:
-    """Rows loaded and quarantined per landed (batch, feed), read from storage."""
-    grid = spark.createDataFrame(landed, STATUS_SCHEMA)
-    loaded = None
-    for feed in schemas.FEEDS:
-        counts = (
-            read_table(spark, lake.bronze(feed), schemas.feed_schema(feed), lake.fmt)
-            .groupBy(BATCH)
-            .agg(F.count(F.lit(1)).alias("rows_loaded"))
-            .select(BATCH, F.lit(feed).alias("feed"), "rows_loaded")
-        )
-        loaded = counts if loaded is None else loaded.unionByName(counts)
-    quarantined = (
-        read_table(spark, lake.quarantine(), QUARANTINE_SCHEMA, lake.fmt)
-        .groupBy(BATCH, "feed")
-        .agg(F.count(F.lit(1)).alias("rows_quarantined"))
-    )
-    out = grid.join(loaded, [BATCH, "feed"], "left").join(quarantined, [BATCH, "feed"], "left")
-    return out.select(
-        BATCH,
-        "feed",
-        F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
-        F.coalesce("rows_quarantined", F.lit(0)).cast("bigint").alias("rows_quarantined"),
-    )
-
-
 def ingest_bronze(files: DataFrame, lake: Lake, batches=None) -> DataFrame:
     """Load landed files (all batches, or only ``batches``) into bronze.
 

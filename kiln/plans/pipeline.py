@@ -139,10 +139,6 @@ def _in_batches(df: DataFrame, dates: list[str]) -> DataFrame:
     return df.where(F.col(BATCH).isin(*[F.lit(d).cast("date") for d in dates]))
 
 
-def _batch_counts(df: DataFrame) -> dict[str, int]:
-    return {str(r[0]): r[1] for r in df.groupBy(BATCH).count().collect()}
-
-
 # Silver.
 
 

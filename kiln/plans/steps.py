@@ -87,15 +87,15 @@ def sink_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows read per feed and batch, counted while the landed files are loaded
-    into bronze (no second pass over the data)."""
+    """Data rows read per feed and batch, quarantined ones included, counted while
+    the landed files are loaded into bronze (no second pass over the data)."""
     lake = Lake(fresh_folder(spark, "lake"))
     status = bronze.ingest_bronze(read_feed_files(spark, tables_dir), lake)
-    return status.select("feed", BATCH, F.col("rows_loaded").alias("rows"))
+    return status.select("feed", BATCH, (F.col("rows_loaded") + F.col("rows_quarantined")).alias("rows"))
 
 
 def stamp_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed order lines typed and stamped with the batch date of their folder."""
+    """Landed orders typed and stamped with the batch date of their folder."""
     return bronze.scan_csv(spark, tables_dir).drop("path", "line_no")
 
 

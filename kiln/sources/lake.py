@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 
@@ -36,7 +35,3 @@ class Lake:
 
     def state(self, name: str) -> str:
         return f"{self.root}/state/{name}"
-
-    def staging(self, label: str) -> str:
-        """A fresh folder for intermediate results of one run."""
-        return f"{self.root}/staging/{label}-{uuid.uuid4().hex[:12]}"
