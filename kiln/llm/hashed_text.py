@@ -15,6 +15,7 @@ from kiln.llm.tables import text_blocks, text_bytes
 
 WORD_BITS, SHAPE_BITS, LEVELS = 18, 11, 8
 N_FEATURES = (1 << WORD_BITS) + (1 << SHAPE_BITS) * LEVELS
+_AT_ONCE = 1_000_000
 BEGINNINGS = range(3, 10)  # bytes of a word's start that make a feature; whole words are one too
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -117,7 +118,7 @@ def sample_features(docs: DataFrame, chosen: DataFrame) -> tuple[np.ndarray, np.
     lists = [x.values.to_numpy() for x in table.column("ids")]
     labels = table.column("label").to_numpy()
     order = sorted(range(len(lists)), key=lambda i: (zlib.crc32(lists[i].tobytes()), len(lists[i]), labels[i]))
-    of = np.repeat(np.arange(len(order)), [len(lists[i]) for i in order])
+    of = np.repeat(np.arange(len(order), dtype=np.int32), [len(lists[i]) for i in order])
     ids = np.concatenate([lists[i] for i in order]) if order else np.zeros(0, np.int32)
     return of, ids, labels[order].astype(np.int64)
 
@@ -136,7 +137,10 @@ def telling_features(of: np.ndarray, ids: np.ndarray, target: np.ndarray, count:
     """The ``count`` features whose presence says most about ``target`` (0 to 1), by their G statistic."""
     n, share = len(target), float(np.clip(target.mean(), 1e-6, 1 - 1e-6))
     have = np.bincount(ids, minlength=N_FEATURES).astype(np.float64)
-    hits = np.bincount(ids, target[of], minlength=N_FEATURES)
+    hits = np.zeros(N_FEATURES)
+    for start in range(0, len(ids), _AT_ONCE):  # in steps, to keep the driver's memory small
+        part = slice(start, start + _AT_ONCE)
+        hits += np.bincount(ids[part], target[of[part]], minlength=N_FEATURES)
     rate = np.clip(hits / np.maximum(have, 1), 1e-9, 1 - 1e-9)
     gain = hits * np.log(rate / share) + (have - hits) * np.log((1 - rate) / (1 - share))
     gain[(have < least) | (have > 0.95 * n)] = 0

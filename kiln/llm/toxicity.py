@@ -99,6 +99,13 @@ class ToxicityModel:
         return _sigmoid(self.slope * linear_scores(texts, self.weights) + self.offset)
 
 
+def _lexicon(of: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Features that tell toxic from other documents among those with a label."""
+    known = labels >= 0
+    number, rows = (np.cumsum(known) - 1).astype(np.int32), known[of]
+    return telling_features(number[of[rows]], ids[rows], (labels[known] == 1).astype(float), VOTERS)
+
+
 def train(of: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> ToxicityModel:
     """Fit voters, label model and classifier on texts given by their features.
 
@@ -109,9 +116,7 @@ def train(of: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> ToxicityModel:
     share = (labels == 1).sum() / max(known.sum(), 1)
     if not 0 < share < 1:
         return ToxicityModel(np.zeros(N_FEATURES), 0.0, 10.0 if share else -10.0)
-    number = np.cumsum(known) - 1
-    of_known, ids_known = number[of[known[of]]], ids[known[of]]
-    lexicon = telling_features(of_known, ids_known, (labels[known] == 1).astype(float), VOTERS)
+    lexicon = _lexicon(of, ids, labels)
     votes = dense(of, ids, lexicon, len(labels))
     hits = votes[labels == 1].mean(axis=0) > votes[labels == 0].mean(axis=0)
     votes = votes[:, hits]
@@ -137,7 +142,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) -> Toxicit
         sample_features(docs, chosen) for chosen in (draw_rows(known, max_docs - max_docs // 4), others)
     )
     return train(
-        np.concatenate([of, of_2 + len(found)]), np.concatenate([ids, ids_2]), np.concatenate([found, found_2])
+        np.concatenate([of, of_2 + np.int32(len(found))]), np.concatenate([ids, ids_2]), np.concatenate([found, found_2])
     )
 
 
