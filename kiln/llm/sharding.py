@@ -3,9 +3,11 @@
 Documents are linked by a shared key (here: equal texts). All start in a shard
 drawn by hash. In each round, every linked document asks to move to the shard
 where most documents of its key are; requests are granted up to each shard's
-free capacity, whole keys at a time unless a key is large. A key too large for
-one shard fills it and goes on in the next. Then documents without links, which
-cut no edge wherever they are, even out the shards exactly.
+free capacity, whole keys at a time unless a key is large. A shard that refused
+requests counts as full until they would fit, so that the refused documents ask
+for the next best shard: a key too large for one shard fills it and goes on in
+another, and small keys gather where there is room. Then documents without
+links, which cut no edge wherever they are, even out the shards exactly.
 
 All links of a key are expressed by its counts per shard, so a key shared by a
 third of all documents costs no more than any other.
@@ -39,32 +41,46 @@ def _counts(df: DataFrame, column: str, shards: int) -> list[int]:
 def propagate(linked: DataFrame, shards: int, capacity: int, rounds: int = ROUNDS) -> DataFrame:
     """Move rows (``row``, ``key``, ``key_size``, ``shard``) towards their keys' shards.
 
-    No shard takes in rows beyond ``capacity``. Stops early when nothing moves.
+    No shard takes in rows beyond ``capacity``. Stops early when no row asks to move.
     """
     whole = F.col("key_size") <= max(1, capacity // 16)
     draw = F.pmod(F.xxhash64(F.when(whole, F.col("key")).otherwise(F.col("row"))), F.lit(_DRAWS)).cast("int")
+    needed = [1] * shards  # free slots from which a shard takes in rows
+    filled: set[int] = set()  # shards that refused rows and have little room since; large keys prefer others
     for _ in range(rounds):
         free = [capacity - n for n in _counts(linked, "shard", shards)]
-        room = [s for s in range(shards) if free[s] > 0]
+        room = [s for s in range(shards) if free[s] >= needed[s]]
+        if not room:
+            break
+        filled = {s for s in filled if free[s] < capacity // 16}
+        if filled.issuperset(room):
+            filled.clear()
+        is_open = F.when(whole, F.col("shard").isin(room)).otherwise(F.col("shard").isin([s for s in room if s not in filled]))
+        most = F.max(F.when(is_open, F.struct("count", -F.col("shard"))))["col2"]
+        any_open = F.element_at(F.array(*map(F.lit, room)), (F.pmod(F.xxhash64("key"), F.lit(len(room))) + 1).cast("int"))
         best = (
-            linked.where(F.col("shard").isin(room))
-            .groupBy("key", "shard")
+            linked.groupBy("key", "key_size", "shard")
             .count()
             .groupBy("key")
-            .agg((-F.max(F.struct("count", -F.col("shard")))["col2"]).alias("to"))
+            .agg(F.coalesce(-most, F.when(F.count("*") > 1, any_open)).alias("to"))
         )
-        asking = F.col("shard").isin(room) & (F.col("to") != F.col("shard"))
+        asking = (whole | is_open) & (F.col("to") != F.col("shard"))
         wished = linked.join(best, "key", "left").withColumn("to", F.when(asking, F.col("to")))
         requests = wished.where("to is not null").groupBy("to", draw.alias("draw")).count().collect()
         granted = [0] * shards  # draws below this number may move to the shard
-        for s in range(shards):
+        for s in room:
             steps = {r["draw"]: r["count"] for r in requests if r["to"] == s}
             left = free[s]
             while granted[s] < _DRAWS and steps.get(granted[s], 0) <= left:
                 left -= steps.get(granted[s], 0)
                 granted[s] += 1
-        if not any(r["draw"] < granted[r["to"]] for r in requests):
+            needed[s] = steps.get(granted[s], 1)
+            if granted[s] < _DRAWS:
+                filled.add(s)
+        if not requests:
             break
+        if not any(r["draw"] < granted[r["to"]] for r in requests):
+            continue
         moves = F.col("to").isNotNull() & (draw < _by_shard(granted, "to"))
         linked = wished.withColumn("shard", F.when(moves, F.col("to")).otherwise(F.col("shard"))).drop("to").checkpoint()
     return linked

@@ -34,6 +34,17 @@ def test_even_shards_keep_copies_together(spark, monkeypatch, slot_rows):
     assert len(homes["everywhere"]) <= 4  # it needs three
 
 
+def test_refused_rows_go_on_in_the_next_shard(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_DRAWS", 16)  # steps of many rows, as in large tables
+    docs = table(spark, groups())
+    homes = {}
+    for r in sharding.assign_shards(docs, F.xxhash64("text"), 8).collect():
+        homes.setdefault(r["text"], Counter())[r["shard"]] += 1
+    copies = [h for t, h in homes.items() if t.startswith("copy")]
+    assert sum(len(h) == 1 for h in copies) >= 0.95 * len(copies)
+    assert len(homes["everywhere"]) <= 4  # it needs three
+
+
 def test_few_rows_and_empty_table(spark):
     docs = table(spark, odd_texts())
     found = sharding.assign_shards(docs.limit(3), F.xxhash64("text"), 8).collect()
