@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.session import fresh_folder
+
 # Texts are handed to numpy in blocks of about this many bytes, so that the
 # working arrays of one task stay small whatever the batch size. A longer text
 # makes a block of its own.
@@ -21,6 +23,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder of shared storage and read back.
+
+    What is read several times is thus computed once, and a lost executor doesn't
+    lose it.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts joined, and their ``n + 1`` offsets.
 
