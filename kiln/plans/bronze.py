@@ -10,7 +10,7 @@ lines. Writes replace only the batches being loaded, so reruns are idempotent.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,53 +99,46 @@ def parse_once(lines: DataFrame) -> DataFrame:
     return raw_csv.parse_data_lines(raw_csv.data_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def ingest_bronze(files: DataFrame, lake: Lake, batches=None) -> DataFrame:
+def ingest_bronze(files: DataFrame, lake: Lake, batches=None, landed: list[tuple] | None = None) -> DataFrame:
     """Load landed files (all batches, or only ``batches``) into bronze.
 
     Good lines go to one table per feed, partitioned by ``ingest_date``; bad
     lines go to the quarantine table with path, line number, raw text and a
     reason. A feed that fails does not stop the others; after all feeds are
     attempted a failure raises :class:`LayerFailure` carrying the status.
+    ``landed`` lists the (ingest_date, feed) pairs with files, if already known.
     Returns rows loaded and quarantined per landed (batch, feed).
     """
     spark = files.sparkSession
     lines = select_batches(raw_csv.landed_lines(files), batches)
     parsed = parse_once(lines)
     try:
-        return _load_parsed(spark, lines, parsed, lake)
+        return _load_parsed(spark, lines, parsed, lake, landed)
     finally:
         parsed.unpersist()
 
 
-def _load_parsed(spark: SparkSession, lines: DataFrame, parsed: DataFrame, lake: Lake) -> DataFrame:
-    prepared, errors = run_independent(
-        {"landed": lambda: landed_feed_batches(lines), "parsed": lambda: parsed.count()}
-    )
+def _load_parsed(
+    spark: SparkSession, lines: DataFrame, parsed: DataFrame, lake: Lake, landed: list[tuple] | None
+) -> DataFrame:
+    tasks = {"landed": lambda: landed_feed_batches(lines) if landed is None else landed, "parsed": parsed.count}
+    prepared, errors = run_independent(tasks)
     if errors:
         raise next(iter(errors.values()))
     landed = prepared["landed"]
 
     def load(feed: str) -> dict[str, int]:
         dates = sorted({d for d, f in landed if f == feed})
+        if not dates:
+            return {}
         return write_batches(raw_csv.typed_rows(parsed, feed), lake.bronze(feed), batches=dates, fmt=lake.fmt)
 
     def quarantine() -> dict[tuple, int]:
-        bad = raw_csv.bad_lines(parsed).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
-        combos = sorted({(str(d), f) for d, f in landed})
-        observation = Observation()
-        metrics = [
-            F.sum(
-                F.when((F.col(BATCH) == F.lit(d).cast("date")) & (F.col("feed") == f), 1).otherwise(0)
-            ).alias(f"q{i}")
-            for i, (d, f) in enumerate(combos)
-        ]
-        if metrics:
-            bad = bad.observe(observation, *metrics)
-        write_batches(bad, lake.quarantine(), batches=sorted({d for d, _ in landed}), fmt=lake.fmt)
-        if not metrics:
-            return {}
-        values = observation.get
-        return {c: int(values.get(f"q{i}") or 0) for i, c in enumerate(combos)}
+        bad = raw_csv.bad_lines(parsed).select(*QUARANTINE_SCHEMA.fieldNames())
+        dates = sorted({d for d, _ in landed})
+        write_batches(bad, lake.quarantine(), batches=dates, fmt=lake.fmt)
+        stored = select_batches(read_table(spark, lake.quarantine(), QUARANTINE_SCHEMA, lake.fmt), dates)
+        return {(str(r[0]), r[1]): r["count"] for r in stored.groupBy(BATCH, "feed").count().collect()}
 
     tasks = {feed: (lambda f=feed: load(f)) for feed in schemas.FEEDS}
     tasks["quarantine"] = quarantine

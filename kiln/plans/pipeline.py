@@ -23,18 +23,13 @@ from kiln import schemas
 from kiln.operators.concurrency import run_independent
 from kiln.plans import gold as gold_plans
 from kiln.plans.bronze import LayerFailure, ingest_bronze, landed_feed_batches
-from kiln.plans.silver import CLEANERS
+from kiln.plans.silver import CLEANERS, reject_schema, rejected_rows
 from kiln.session import fresh_folder
 from kiln.sources import raw_csv
 from kiln.sources.feeds import read_feed, read_feed_files
 from kiln.sources.lake import Lake
-from kiln.sources.tables import (
-    observe_batch_counts,
-    read_observed,
-    read_table,
-    write_batches,
-    write_snapshot,
-)
+from kiln.sources.landing import landed_files, read_landing_folder
+from kiln.sources.tables import read_table, rows_per_batch, write_batches, write_snapshot
 from kiln.sources.warehouse import PartialLoad, Target, load_date
 
 BATCH = schemas.BATCH_COLUMN
@@ -147,33 +142,44 @@ def run_silver(
     lake: Lake,
     batches: Iterable,
     bronze: dict[str, DataFrame] | None = None,
+    feeds: Iterable[str] = schemas.FEEDS,
 ) -> list[tuple]:
-    """Clean the given bronze batches of all five feeds into silver.
+    """Clean the given bronze batches into silver, and store what cleaning drops.
 
     ``bronze`` overrides where bronze rows come from (default: the lake's
-    bronze tables). Returns (table_name, ingest_date, rows_in, rows_out) for
+    bronze tables). Every dropped row goes to the feed's reject table with its
+    full values and the first rule it failed. A rerun replaces a batch's clean
+    and rejected rows. Returns (table_name, ingest_date, rows_in, rows_out) for
     every batch with bronze rows; raises :class:`LayerFailure` after all
     feeds were attempted if any failed.
     """
-    dates = _dates(batches)
+    dates, feeds = _dates(batches), list(feeds)
+
+    def rows_of(feed: str) -> DataFrame:
+        if bronze is not None:
+            return bronze[feed]
+        return read_table(spark, lake.bronze(feed), schemas.feed_schema(feed), lake.fmt)
 
     def clean(feed: str) -> list[tuple]:
-        source = (
-            bronze[feed]
-            if bronze is not None
-            else read_table(spark, lake.bronze(feed), schemas.feed_schema(feed), lake.fmt)
+        source = rows_of(feed)
+        rows_in = rows_per_batch(source, dates)
+        rows_out = write_batches(
+            CLEANERS[feed](_in_batches(source, dates)), lake.silver(feed), batches=dates, fmt=lake.fmt
         )
-        rows, observation, names = observe_batch_counts(_in_batches(source, dates), dates)
-        rows_out = write_batches(CLEANERS[feed](rows), lake.silver(feed), batches=dates, fmt=lake.fmt)
-        rows_in = read_observed(observation, names)
         return [
             (feed, dt.date.fromisoformat(d), rows_in[d], rows_out.get(d, 0))
             for d in dates
             if rows_in.get(d, 0) > 0
         ]
 
-    results, failures = run_independent({feed: (lambda f=feed: clean(f)) for feed in schemas.FEEDS})
-    status = [row for feed in schemas.FEEDS for row in results.get(feed, [])]
+    def reject(feed: str) -> dict[str, int]:
+        dropped = rejected_rows(feed, _in_batches(rows_of(feed), dates))
+        return write_batches(dropped, lake.rejects(feed), batches=dates, fmt=lake.fmt)
+
+    tasks = {feed: (lambda f=feed: clean(f)) for feed in feeds}
+    tasks |= {f"{feed} rejects": (lambda f=feed: reject(f)) for feed in feeds}
+    results, failures = run_independent(tasks, workers=len(tasks))
+    status = [row for feed in feeds for row in results.get(feed, [])]
     if failures:
         raise LayerFailure("silver", _silver_status_df(spark, status), failures)
     return status
@@ -208,6 +214,7 @@ def run_gold(spark: SparkSession, lake: Lake, run_date, fact_variant: str = "lat
     """
     run_date = validate_run_date(run_date)
     tables = gold_plans.build_gold(read_silver(spark, lake), run_date, as_of=run_date, fact_variant=fact_variant)
+
     def write(name: str) -> int:
         return write_snapshot(tables[name].select(*GOLD_SCHEMAS[name].fieldNames()), lake.gold(name), lake.fmt)
 
@@ -250,6 +257,7 @@ def run_export(
     """
     run_date = validate_run_date(run_date)
     targets = targets or warehouse_targets(lake)
+
     def export(source: str, target: Target) -> int:
         rows = read_table(spark, lake.gold(source), GOLD_SCHEMAS[source], lake.fmt).where(
             F.col(BATCH) == F.lit(run_date.isoformat()).cast("date")
@@ -292,6 +300,8 @@ def daily_run(
 ) -> DataFrame:
     """One day end to end: bronze, silver, gold and export for ``run_date``.
 
+    ``files`` holds the landed lines; for CSV files in a folder, pass
+    ``read_landing_folder(spark, folder, [run_date])``.
     Bronze loads only the date's files; silver cleans only that batch; gold is
     rebuilt from silver up to the date; export publishes the date. A feed in
     ``required_feeds`` without files fails the run after the other feeds were
@@ -325,6 +335,14 @@ def landed_dates(files: DataFrame) -> list[dt.date]:
     return sorted({d for d, _ in landed_feed_batches(raw_csv.landed_lines(files))})
 
 
+def lines_by_batch(files: DataFrame, lake: Lake, dates: Iterable) -> DataFrame:
+    """The landed lines of ``dates``, stored by batch, so that a run for one date reads no other."""
+    lines = files.withColumn(BATCH, raw_csv.batch_of_path(F.col("path"))).select("path", "line_no", "text", BATCH)
+    path = lake.state("landed_lines")
+    write_batches(_in_batches(lines, _dates(dates)), path, batches=dates, fmt=lake.fmt)
+    return read_table(files.sparkSession, path, lines.schema, lake.fmt)
+
+
 def load_history(spark: SparkSession, files: DataFrame, lake: Lake, before) -> None:
     """Bring bronze and silver up to date for every landed batch before ``before``.
 
@@ -350,9 +368,9 @@ def backfill(spark: SparkSession, files: DataFrame, lake: Lake, dates: Iterable
     done = {r[0] for r in read_table(spark, state_path, state_schema, lake.fmt).collect()}
     wanted = sorted(validate_run_date(d) for d in dates) if dates is not None else landed_dates(files)
     ran = []
+    wanted = [d for d in wanted if d not in done]
+    files = lines_by_batch(files, lake, wanted)
     for d in wanted:
-        if d in done:
-            continue
         daily_run(spark, files, lake, d)
         spark.createDataFrame([(d,)], state_schema).write.format(lake.fmt).mode("append").save(state_path)
         ran.append(d)
@@ -394,6 +412,54 @@ def completed_backfill_dates(spark: SparkSession, lake: Lake) -> list[dt.date]:
     return sorted({r[0] for r in read_table(spark, lake.state("backfill_completed"), state_schema, lake.fmt).collect()})
 
 
+LANDING_STATUS_SCHEMA = (
+    "ingest_date date, feed string, files bigint, rows_read bigint, rows_loaded bigint, "
+    "rows_quarantined bigint, rows_cleaned bigint, rows_rejected bigint"
+)
+
+
+def load_landing_folder(spark: SparkSession, folder: str, lake: Lake, dates: Iterable | None = None) -> DataFrame:
+    """Load the CSV files under ``folder`` into bronze and silver, and account for every row.
+
+    All files of one feed and date form one batch, however it is split; a batch
+    whose files hold nothing but headers is empty. Without ``dates``, every batch
+    is loaded. Loading a batch again replaces its rows in all tables, quarantined
+    and rejected ones included.
+
+    Returns one row per (ingest_date, feed) with a file: ``rows_read`` equals
+    ``rows_loaded`` plus ``rows_quarantined``, and ``rows_loaded`` equals
+    ``rows_cleaned`` plus ``rows_rejected``.
+    """
+    listed = landed_files(spark, folder, dates).where(F.col(BATCH).isNotNull() & F.col("feed").isin(*schemas.FEEDS))
+    files = {(r[0], r[1]): r["count"] for r in listed.groupBy(BATCH, "feed").count().collect()}
+    if not files:
+        return spark.createDataFrame([], LANDING_STATUS_SCHEMA)
+    days = sorted({d for d, _ in files})
+    loaded = ingest_bronze(read_landing_folder(spark, folder, days), lake, batches=days, landed=sorted(files)).collect()
+    cleaned = {(d, feed): n for feed, d, _, n in run_silver(spark, lake, days)}
+    tasks = {
+        feed: (lambda f=feed: rows_per_batch(read_table(spark, lake.rejects(f), reject_schema(f), lake.fmt), days))
+        for feed in schemas.FEEDS
+    }
+    rejected, failures = run_independent(tasks)
+    if failures:
+        raise next(iter(failures.values()))
+    rows = [
+        (
+            r.ingest_date,
+            r.feed,
+            files[r.ingest_date, r.feed],
+            r.rows_loaded + r.rows_quarantined,
+            r.rows_loaded,
+            r.rows_quarantined,
+            cleaned.get((r.ingest_date, r.feed), 0),
+            rejected[r.feed][r.ingest_date.isoformat()],
+        )
+        for r in loaded
+    ]
+    return spark.createDataFrame(rows, LANDING_STATUS_SCHEMA)
+
+
 # Jobs over a folder holding the landed-lines and typed feed tables.
 
 

@@ -56,7 +56,7 @@ def fact_missing_dimensions(fact: DataFrame, dim_products: DataFrame, dim_custom
                 F.count(F.when(missing, True)).alias("missing_rows"),
                 (
                     F.countDistinct(F.when(missing, F.col(key)))
-                    + F.max(F.when(missing & F.col(key).isNull(), 1).otherwise(0))
+                    + F.coalesce(F.max(F.when(missing & F.col(key).isNull(), 1)), F.lit(0))
                 ).alias("missing_keys"),
             ).select(F.lit(name).alias("dimension"), "fact_rows", "missing_rows", "missing_keys")
         )

@@ -16,10 +16,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kiln import schemas
+from kiln.operators.concurrency import run_independent
 from kiln.session import fresh_folder
 from kiln.sources.feeds import read_feed
+from kiln.sources.lake import Lake
 from kiln.sources.tables import read_table, write_batches
 from kiln.operators.dedup import duplicates_per_split, first_per_key, mark_first_per_key
 from kiln.operators.rules import (
@@ -185,6 +188,11 @@ def rejected_rows(feed: str, bronze: DataFrame) -> DataFrame:
     return CLASSIFIERS[feed](bronze).where(F.col("rule").isNotNull())
 
 
+def reject_schema(feed: str) -> T.StructType:
+    """Columns of a feed's reject table: the raw row and the rule it failed."""
+    return T.StructType([*schemas.feed_schema(feed).fields, T.StructField("rule", T.StringType())])
+
+
 def _dedup_then_rules_summary(bronze: DataFrame, key: str, order: list[str], rules: list[Rule]) -> DataFrame:
     """(ingest_date, record_key, rule) of dropped rows for a feed that
     deduplicates first: every non-kept row is a duplicate, the kept row
@@ -297,7 +305,18 @@ def silver_inventory(spark, tables_dir: str) -> DataFrame:
 
 
 def silver_rejected_rows(spark, tables_dir: str) -> DataFrame:
-    return rejected_summary(bronze_feeds(spark, tables_dir))
+    """Store every row that cleaning drops, per feed and batch, and list key and rule of each."""
+    lake, bronze = Lake(fresh_folder(spark, "lake")), bronze_feeds(spark, tables_dir)
+    tasks = {f: (lambda f=f: write_batches(rejected_rows(f, bronze[f]), lake.rejects(f))) for f in schemas.FEEDS}
+    _, failures = run_independent(tasks)
+    if failures:
+        raise next(iter(failures.values()))
+    out = None
+    for feed in schemas.FEEDS:
+        stored = read_table(spark, lake.rejects(feed), reject_schema(feed))
+        part = stored.select(F.lit(feed).alias("feed"), BATCH, F.col(schemas.FEED_KEYS[feed]).alias("record_key"), "rule")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def reject_counts_by_rule(spark, tables_dir: str) -> DataFrame:

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln import schemas
 
-
-FOOTER_READERS = 16  # files whose footers are read at the same time
+# Values at the very end of each type's range. A file without a column reads as if
+# it held this value in every row; other files can skip all their rows by statistics.
+_ABSENT = {
+    "string": f"'\U0010ffff{uuid.uuid4().hex}'",
+    "int": "-2147483648",
+    "bigint": "-9223372036854775808",
+    "double": "-1.7976931348623157E308D",
+    "date": "DATE'0001-01-01'",
+    "timestamp_ntz": "TIMESTAMP_NTZ'0001-01-01 00:00:00'",
+}
 
 
 class SchemaMismatch(ValueError):
@@ -32,22 +42,46 @@ def _check_schema(stored: T.StructType, declared: T.StructType, source: str) ->
         raise SchemaMismatch(f"{source}: " + "; ".join(problems))
 
 
+def _files_without_a_column(spark: SparkSession, path: str, schema: T.StructType) -> list[str]:
+    """Files that may lack a declared column, found by one job over all files.
+
+    Each column is given a default for files that don't have it, and is searched
+    for that default. Files that have the column are skipped by their statistics.
+    """
+    partitions = spark.read.schema(schema).parquet(path).inputFiles()[:1]
+    stored = [f for f in schema.fields if not partitions or f"/{f.name}=" not in partitions[0]]
+    absent = {f.name: _ABSENT[f.dataType.simpleString()] for f in stored}
+    marked = T.StructType(
+        [T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": absent[f.name]} if f in stored else {}) for f in schema.fields]
+    )
+    missing = F.lit(False)
+    for name, value in absent.items():
+        missing = missing | (F.col(name) == F.expr(value))
+    rows = spark.read.schema(marked).parquet(path).where(missing)
+    return [r[0] for r in rows.select(F.input_file_name()).distinct().collect()]
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` with a declared schema, refusing other layouts.
 
-    Every file (by its footer, no data is scanned) must contain each declared
-    column with exactly the declared type; otherwise the read fails before any
-    row is returned. Columns that folder names add count as stored in each file.
-    Extra stored columns are not read.
+    Every file must contain each declared column with exactly the declared type;
+    otherwise the read fails before any row is returned. However many files there
+    are, one job compares their types and one looks for missing columns, both by
+    footers and statistics. Extra stored columns are not read, and a file without
+    rows can't lack a column.
     """
     table = spark.read.parquet(path)
     _check_schema(table.schema, schema, path)
-    files = table.inputFiles()
-    if len(files) > 1:
-        reader = spark.read.option("basePath", path)
-        with ThreadPoolExecutor(FOOTER_READERS) as pool:
-            for file, stored in zip(files, pool.map(lambda f: reader.parquet(f).schema, files)):
-                _check_schema(stored, schema, file)
+    if len(table.inputFiles()) > 1:
+        try:
+            merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+                raise
+            raise SchemaMismatch(f"{path}: files with different types: {error.java_exception.getMessage()}") from error
+        _check_schema(merged, schema, path)
+        for file in _files_without_a_column(spark, path, schema):
+            _check_schema(spark.read.option("basePath", path).parquet(file).schema, schema, file)
     return spark.read.schema(schema).parquet(path)
 
 

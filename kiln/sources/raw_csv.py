@@ -42,14 +42,18 @@ def feed_of_path(path: Column) -> Column:
 
 
 def landed_lines(files: DataFrame) -> DataFrame:
-    """Lines with their batch, feed, normalised text and header / empty flags."""
+    """Lines with their batch, feed, normalised text and header / empty flags.
+
+    The batch comes from the path, unless ``files`` has it as ``ingest_date``: lines
+    that are stored by batch are then only read for the batches asked for.
+    """
     line = strip_line_end(F.col("text"))
     line = F.when(F.col("line_no") == 1, strip_bom(line)).otherwise(line)
     return files.select(
         "path",
         "line_no",
         "text",
-        batch_of_path(F.col("path")).alias(BATCH),
+        BATCH if BATCH in files.columns else batch_of_path(F.col("path")).alias(BATCH),
         feed_of_path(F.col("path")).alias("feed"),
         line.alias("line"),
         (F.col("line_no") == 1).alias("is_header"),

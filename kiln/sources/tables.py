@@ -39,10 +39,12 @@ def read_table(
     included); a table that does not exist yet reads as empty."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    try:
-        return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
+
+
+def holds_no_files(error: AnalysisException) -> bool:
+    """Whether a read failed only because the folder has no data files yet."""
+    return error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
 
 
 def _first_partition_dir(spark: SparkSession, path: str) -> str | None:
@@ -69,8 +71,10 @@ def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.Str
         if one is None:
             return reader.load(path).schema
         return reader.option("basePath", path).load(one).schema
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if holds_no_files(error):
+            return None
+        raise
 
 
 def check_compatible(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -98,28 +102,34 @@ def date_text(value) -> str:
     return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
 
 
-def observe_batch_counts(df: DataFrame, dates: Iterable) -> tuple[DataFrame, Observation, dict[str, str]]:
-    """Attach per-batch row counters to ``df``; they fill in during its next action.
+def rows_per_batch(df: DataFrame, dates: Iterable) -> dict[str, int]:
+    """Rows of each listed batch date, 0 for those without any.
 
-    Counting rides along with the job that writes the rows, so no extra pass
-    over the data is needed to report rows per batch.
+    On a stored table this reads the row counts of the listed batches' files, no
+    column of them.
     """
-    names = {d: f"rows_{i}" for i, d in enumerate(sorted({date_text(x) for x in dates}))}
-    observation = Observation()
-    if not names:
-        return df, observation, names
-    metrics = [
-        F.sum(F.when(F.col(BATCH) == F.lit(d).cast("date"), 1).otherwise(0)).alias(n)
-        for d, n in names.items()
-    ]
-    return df.observe(observation, *metrics), observation, names
+    wanted = sorted({date_text(d) for d in dates})
+    if not wanted:
+        return {}
+    listed = df.where(F.col(BATCH).isin(*[F.lit(d).cast("date") for d in wanted]))
+    found = listed.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows")).collect()
+    return dict.fromkeys(wanted, 0) | {date_text(r[0]): r["rows"] for r in found}
 
 
-def read_observed(observation: Observation, names: dict[str, str]) -> dict[str, int]:
-    if not names:
-        return {}
-    values = observation.get
-    return {d: int(values.get(n) or 0) for d, n in names.items()}
+def _partition_files(spark: SparkSession, path: str, dates: Iterable[str]) -> dict[str, set[str]]:
+    """File names in each innermost partition folder of the listed batches."""
+    jvm = spark.sparkContext._jvm
+    found: dict[str, set[str]] = {}
+    for d in dates:
+        folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BATCH}={d}")
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            continue
+        files = fs.listFiles(folder, True)
+        while files.hasNext():
+            file = files.next().getPath()
+            found.setdefault(file.getParent().toString(), set()).add(file.getName())
+    return found
 
 
 def write_batches(
@@ -130,15 +140,16 @@ def write_batches(
     fmt: str = "parquet",
     mode: str = "replace",
 ) -> dict[str, int]:
-    """Write rows partitioned by ``partition_by`` (batch column first).
+    """Write rows partitioned by ``partition_by`` (batch column first), in one job.
 
-    ``mode="replace"`` (default) replaces only the batch partitions present in
-    ``df`` (dynamic partition overwrite), so rerunning a date cannot duplicate
-    rows or touch other dates. Every date listed in ``batches`` that has no
-    rows in ``df`` is overwritten with an empty partition, so an empty rerun
-    clears that batch. ``mode="append"`` appends, as the original daily job did.
+    ``mode="replace"`` (default) replaces only the batches present in ``df``
+    (dynamic partition overwrite), so rerunning a date cannot duplicate rows or
+    touch other dates. Partitions of the dates listed in ``batches`` that get no
+    new rows are emptied, so an empty rerun clears its batch.
+    ``mode="append"`` adds to what is there.
 
-    Returns the rows written per listed batch date (counted during the write).
+    Returns the rows that each listed batch holds afterwards, counted from the
+    stored files.
 
     When more than one batch may be written, rows are first rebalanced on the
     batch column: adaptive execution then sizes the write tasks so that each
@@ -148,52 +159,23 @@ def write_batches(
     """
     spark = df.sparkSession
     check_compatible(spark, df, path, fmt)
-    if mode != "append" and len(partition_by) > 1:
-        return _replace_batch_folders(df, path, batches, partition_by, fmt)
-    if batches is None or len({date_text(b) for b in batches}) > 1:
+    if batches is None and len(partition_by) > 1 and path_exists(spark, path):
+        batches = [r[0] for r in df.select(BATCH).distinct().collect() if r[0] is not None]
+    dates = sorted({date_text(b) for b in batches or ()})
+    if batches is None or len(dates) > 1:
         df = df.hint("rebalance", BATCH)
-    observed, observation, names = observe_batch_counts(df, batches or [])
-    writer = observed.write.format(fmt).partitionBy(*partition_by)
+    writer = df.write.format(fmt).partitionBy(*partition_by)
     if mode == "append":
         writer.mode("append").save(path)
-        return read_observed(observation, names)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
-    counts = read_observed(observation, names)
-    for missing in sorted(d for d, n in counts.items() if n == 0):
-        empty = spark.createDataFrame([], df.drop(BATCH).schema)
-        rest = [c for c in partition_by if c != BATCH]
-        w = empty.write.format(fmt).mode("overwrite")
-        if rest:
-            w = w.partitionBy(*rest)
-        w.save(f"{path.rstrip('/')}/{BATCH}={missing}")
-    return counts
-
-
-def _replace_batch_folders(
-    df: DataFrame, path: str, batches: Iterable | None, partition_by: Sequence[str], fmt: str
-) -> dict[str, int]:
-    """Replace each batch's whole folder when batches have sub-partitions.
-
-    Dynamic overwrite only replaces the exact sub-partitions written, which
-    would leave stale sub-partitions of a rerun batch behind; overwriting the
-    batch folder replaces all of them and nothing outside the batch.
-    """
-    if batches is None:
-        batches = [r[0] for r in df.select(BATCH).distinct().collect() if r[0] is not None]
-    rest = [c for c in partition_by if c != BATCH]
-    counts = {}
-    for d in sorted({date_text(b) for b in batches}):
-        part = df.where(F.col(BATCH) == F.lit(d).cast("date")).drop(BATCH)
-        observation = Observation()
-        (
-            part.observe(observation, F.count(F.lit(1)).alias("rows"))
-            .write.format(fmt)
-            .mode("overwrite")
-            .partitionBy(*rest)
-            .save(f"{path.rstrip('/')}/{BATCH}={d}")
-        )
-        counts[d] = int(observation.get.get("rows") or 0)
-    return counts
+    else:
+        before = _partition_files(spark, path, dates)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
+        after = _partition_files(spark, path, dates) if before else {}
+        nothing = spark.createDataFrame([], df.drop(*partition_by).schema)
+        for folder, files in before.items():
+            if after.get(folder) == files:  # nothing new came, so the old rows must go
+                nothing.write.format(fmt).mode("overwrite").save(folder)
+    return rows_per_batch(read_table(spark, path, df.schema, fmt), dates)
 
 
 def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> int:

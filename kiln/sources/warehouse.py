@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from kiln.sources.tables import path_exists
+from kiln.sources.tables import holds_no_files, path_exists
 
 BATCH = "ingest_date"
 
@@ -32,15 +32,23 @@ class Target:
     options: dict = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            reader = spark.read.format(self.fmt).options(**self.options)
-            if self.fmt == "jdbc":
+        """The target's rows; None if it has no table or no files yet. Any other failure is raised."""
+        reader = spark.read.format(self.fmt).options(**self.options)
+        if self.fmt == "jdbc":
+            try:
                 return reader.option("dbtable", self.location).load()
-            if not path_exists(spark, self.location):
-                return None
-            return reader.load(self.location)
-        except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
+                    return None
+                raise
+        if not path_exists(spark, self.location):
             return None
+        try:
+            return reader.load(self.location)
+        except AnalysisException as error:
+            if holds_no_files(error):
+                return None
+            raise
 
     def append(self, df: DataFrame) -> None:
         writer = df.write.format(self.fmt).options(**self.options).mode("append")
