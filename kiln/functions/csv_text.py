@@ -85,6 +85,11 @@ def convert(value: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"no strict conversion for {dtype.simpleString()}")
 
 
+def day_first_as_iso(value: Column) -> Column:
+    """A leading ``dd/MM/yyyy`` written as ``yyyy-MM-dd``; any other text stays as it is."""
+    return F.regexp_replace(value, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})(?= |\z)", "$3-$2-$1")
+
+
 def conversion_failed(value: Column, converted: Column) -> Column:
     """A non-empty value whose conversion gave NULL."""
     return value.isNotNull() & converted.isNull()

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kiln.operators.lookup import look_up
 from kiln.sources.tables import read_table, write_batches
 
 BATCH = "ingest_date"
@@ -46,6 +47,27 @@ def versions(rows: DataFrame, key: str, value_columns: Sequence[str]) -> DataFra
     return out.withColumn("is_current", F.col("valid_to").isNull())
 
 
+def with_held_version(
+    rows: DataFrame, history: DataFrame, key: str, day: str, columns: dict[str, str]
+) -> DataFrame:
+    """Add to each row what the version of its ``key`` that held on its ``day`` says.
+
+    ``columns`` maps columns of ``history`` to their new names. A day before the
+    first version takes the first one; a NULL day or key, or a key without
+    versions, gives NULLs. Rows stay as they are, repeated ones included.
+
+    A key's versions (at most one per batch) are gathered into one row first, so a
+    fact row meets a single row however many versions there are, and a key with a
+    large share of all rows is spread over many tasks. ``rows`` should be stored.
+    """
+    version = F.struct("valid_from", *[c for c in columns if c != "valid_from"])
+    held = history.where(F.col(key).isNotNull()).groupBy(key).agg(F.sort_array(F.collect_list(version)).alias("_versions"))
+    begun = F.size(F.filter("_versions", lambda v: v["valid_from"] <= F.col(day)))
+    found = F.when(F.col(day).isNotNull(), F.get("_versions", F.greatest(begun - 1, F.lit(0))))
+    joined = look_up(rows, held, key, "left").withColumn("_version", found)
+    return joined.select(*rows.columns, *[F.col(f"_version.{c}").alias(name) for c, name in columns.items()])
+
+
 def batch_schema(row_schema: T.StructType, key: str, value_columns: Sequence[str]) -> T.StructType:
     """Columns stored per batch: the key, its values and the batch date."""
     return T.StructType([row_schema[c] for c in (key, *value_columns)] + [T.StructField(BATCH, T.DateType())])

@@ -23,6 +23,8 @@ from kiln.operators.versioning import (
     batch_schema,
     current_state,
     read_versions,
+    versions,
+    with_held_version,
 )
 from kiln.plans import gold
 from kiln.plans.silver import clean_customers, clean_order_items, clean_orders, clean_products
@@ -219,6 +221,41 @@ def incremental_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_latest(spark, path, FACT_SCHEMA, "order_id", lake.fmt)
 
 
+# The fact as sold.
+
+
+def sales_as_sold(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The stored sales ``fact`` with the customer and product versions of each order date.
+
+    ``customers`` and ``products`` are type 2 histories.
+    """
+    sold = with_held_version(
+        fact.select(schemas.FACT_SALES_COLUMNS),
+        customers,
+        "customer_id",
+        "order_date",
+        {"address": "customer_address", "valid_from": "customer_valid_from"},
+    )
+    path = f"{fresh_folder(fact.sparkSession, 'sales-as-sold')}/customers"
+    sold.write.parquet(path)
+    return with_held_version(
+        fact.sparkSession.read.parquet(path),
+        products,
+        "product_id",
+        "order_date",
+        {"category": "category", "price": "list_price", "valid_from": "product_valid_from"},
+    )
+
+
+def fact_sales_as_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale with the customer's address and the product's category and price of its day."""
+    path = f"{fresh_folder(spark, 'lake')}/fact_sales"
+    gold.gold_fact_sales_latest(spark, tables_dir, stamped=False).write.parquet(path)
+    customers = versions(clean_customers(read_feed(spark, tables_dir, "customers")), "customer_id", CUSTOMER_VERSION_COLUMNS)
+    products = versions(clean_products(read_feed(spark, tables_dir, "products")), "product_id", PRODUCT_VERSION_COLUMNS)
+    return sales_as_sold(spark.read.parquet(path), customers, products)
+
+
 # Reference SQL (DuckDB) over the raw feed views.
 
 _S = f"WITH {gold.SILVER_CTES_SQL}"
@@ -242,6 +279,24 @@ FROM s
 PRODUCT_PRICE_HISTORY_SQL = _versions_sql("silver_products", "product_id", PRODUCT_VERSION_COLUMNS)
 DIM_CUSTOMERS_HISTORY_SQL = _versions_sql("silver_customers", "customer_id", CUSTOMER_VERSION_COLUMNS)
 
+
+def _held_sql(history: str, key: str, columns: str) -> str:
+    return f"""LEFT JOIN LATERAL (
+  SELECT {columns} FROM {history} h WHERE h.{key} = f.{key} AND f.order_date IS NOT NULL
+  ORDER BY h.valid_from <= f.order_date DESC,
+           CASE WHEN h.valid_from <= f.order_date THEN -epoch(h.valid_from) ELSE epoch(h.valid_from) END
+  LIMIT 1) {history}_held ON true"""
+
+
+FACT_SALES_AS_SOLD_SQL = f"""
+WITH customers AS ({DIM_CUSTOMERS_HISTORY_SQL}), products AS ({PRODUCT_PRICE_HISTORY_SQL}),
+f AS ({gold.GOLD_FACT_SALES_LATEST_SQL})
+SELECT f.* EXCLUDE (ingest_date), customer_address, customer_valid_from, category, list_price, product_valid_from
+FROM f
+{_held_sql("customers", "customer_id", "address AS customer_address, valid_from AS customer_valid_from")}
+{_held_sql("products", "product_id", "category, price AS list_price, valid_from AS product_valid_from")}
+"""
+
 PRODUCT_CHANGES_BETWEEN_BATCHES_SQL = f"""{_S},
 p AS (SELECT *, lag(ingest_date) OVER w AS previous_ingest_date, lag(name) OVER w AS o_name,
              lag(category) OVER w AS o_category, lag(price) OVER w AS o_price, lag(stock) OVER w AS o_stock

@@ -29,6 +29,7 @@ from kiln.sources import raw_csv
 from kiln.sources.feeds import read_feed, read_feed_files
 from kiln.sources.lake import Lake
 from kiln.sources.landing import landed_files, read_landing_folder
+from kiln.sources.synced import ACTIONS, SyncedTable
 from kiln.sources.tables import read_table, rows_per_batch, write_batches, write_snapshot
 from kiln.sources.warehouse import PartialLoad, Target, load_date
 
@@ -206,8 +207,14 @@ def read_silver(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     return {f: read_table(spark, lake.silver(f), silver_schema(f), lake.fmt) for f in schemas.FEEDS}
 
 
-def run_gold(spark: SparkSession, lake: Lake, run_date, fact_variant: str = "latest") -> list[tuple]:
-    """Rebuild the four gold tables from silver batches up to ``run_date``.
+def run_gold(
+    spark: SparkSession,
+    lake: Lake,
+    run_date,
+    fact_variant: str = "latest",
+    wanted: Iterable[str] = gold_plans.GOLD_TABLES,
+) -> list[tuple]:
+    """Rebuild the gold tables (or only the ``wanted`` ones) from silver batches up to ``run_date``.
 
     Returns (table_name, rows_written, ingest_date); raises
     :class:`LayerFailure` after all tables were attempted if any failed.
@@ -218,8 +225,8 @@ def run_gold(spark: SparkSession, lake: Lake, run_date, fact_variant: str = "lat
     def write(name: str) -> int:
         return write_snapshot(tables[name].select(*GOLD_SCHEMAS[name].fieldNames()), lake.gold(name), lake.fmt)
 
-    results, failures = run_independent({name: (lambda n=name: write(n)) for name in gold_plans.GOLD_TABLES})
-    status = [(name, results[name], run_date) for name in gold_plans.GOLD_TABLES if name in results]
+    results, failures = run_independent({name: (lambda n=name: write(n)) for name in wanted})
+    status = [(name, results[name], run_date) for name in wanted if name in results]
     if failures:
         raise LayerFailure("gold", spark.createDataFrame(status, GOLD_STATUS_SCHEMA), failures)
     return status
@@ -286,6 +293,43 @@ EXPORT_STATUS_SCHEMA = T.StructType(
 )
 
 
+# Synchronisation: only what changed since the last run.
+
+SYNC_STATUS_SCHEMA = "target_table string, inserted bigint, updated bigint, deleted bigint, unchanged bigint"
+RECORD_KEYS = {"fact_sales": "order_id", "dim_products": "product_id", "current_inventory": "product_id", "dim_customers": "customer_id"}
+
+
+def synced_targets(lake: Lake, exports: dict[str, str] | None = None) -> dict[str, tuple[str, SyncedTable]]:
+    """Warehouse tables that hold the current gold only, by gold table."""
+    targets = {}
+    for source, name in (exports or DEFAULT_EXPORTS).items():
+        schema = T.StructType([f for f in GOLD_SCHEMAS[source].fields if f.name != BATCH])
+        targets[source] = name, SyncedTable(lake.warehouse(f"current/{name}"), schema, RECORD_KEYS[source], lake.fmt)
+    return targets
+
+
+def sync_warehouse(
+    spark: SparkSession, lake: Lake, targets: dict[str, tuple[str, SyncedTable]] | None = None
+) -> list[tuple]:
+    """Bring each target in line with the lake's gold table by sending changed records only.
+
+    Returns (target_table, inserted, updated, deleted, unchanged) in records; a
+    sale's record is its whole order. Running it again changes nothing.
+    """
+    targets = targets or synced_targets(lake)
+
+    def sync(source: str, target: SyncedTable) -> dict[str, int]:
+        return target.sync(read_table(spark, lake.gold(source), GOLD_SCHEMAS[source], lake.fmt))
+
+    results, failures = run_independent(
+        {name: (lambda s=source, t=target: sync(s, t)) for source, (name, target) in targets.items()}
+    )
+    status = [(name, *[counts[a] for a in ACTIONS]) for name, counts in results.items()]
+    if failures:
+        raise LayerFailure("warehouse", spark.createDataFrame(status, SYNC_STATUS_SCHEMA), failures)
+    return status
+
+
 # The daily job.
 
 
@@ -542,3 +586,56 @@ def backfill_all_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake(fresh_folder(spark, "lake"))
     backfill(spark, files, lake)
     return warehouse_snapshot_counts(spark, lake, completed_backfill_dates(spark, lake))
+
+
+def warehouse_change_sync(
+    spark: SparkSession, tables_dir: str, previous_date: str = "2025-09-29", run_date: str = "2025-09-30"
+) -> DataFrame:
+    """Warehouse tables taken from one day's gold to the next by sending changed records only."""
+    lake = Lake(fresh_folder(spark, "lake"))
+    feeds = ("orders", "order_items", "products", "inventory_updates")
+    bronze = {f: read_feed(spark, tables_dir, f) for f in feeds}
+    dates = {r[0] for df in bronze.values() for r in df.select(BATCH).distinct().collect()}
+    last = validate_run_date(run_date)
+    run_silver(spark, lake, [d for d in dates if d <= last], bronze=bronze, feeds=feeds)
+    for day in (previous_date, run_date):
+        run_gold(spark, lake, day, wanted=list(DEFAULT_EXPORTS))
+        status = sync_warehouse(spark, lake)
+    return spark.createDataFrame(status, SYNC_STATUS_SCHEMA)
+
+
+def _records_sql(source: str, columns: str, key: str, order: str) -> str:
+    """Each record of a table with all its rows as one sorted list."""
+    return f"SELECT {key} AS k, list(ROW({columns}) ORDER BY {order}) AS v FROM {source} GROUP BY {key}"
+
+
+def _changes_sql() -> str:
+    fact = "order_id, customer_id, product_id, order_date, quantity, unit_price, total_price, status"
+    tables = {
+        "fact_sales": ("fact_sales_latest", fact, "order_id"),
+        "dim_product": ("dim_products", "product_id, name, category, price", "product_id"),
+        "current_inventory": ("current_inventory", 'product_id, stock_quantity, last_updated', "product_id"),
+    }
+    models = ", ".join(
+        [gold_plans.SILVER_CTES_SQL, gold_plans.FACT_SALES_LATEST_CTE_SQL, gold_plans.DIM_PRODUCTS_CTE_SQL, gold_plans.CURRENT_INVENTORY_CTE_SQL]
+    )
+    parts = []
+    for target, (source, columns, key) in tables.items():
+        sides = []
+        for day in ("2025-09-29", "2025-09-30"):
+            dated = models
+            for feed in schemas.FEEDS:
+                dated = dated.replace(f"FROM feed_{feed}", f"FROM (SELECT * FROM feed_{feed} WHERE ingest_date <= DATE '{day}') f")
+            sides.append(f"(WITH {dated} {_records_sql(source, columns, key, columns)})")
+        parts.append(
+            f"""SELECT '{target}' AS target_table,
+              count(*) FILTER (a.v IS NULL) AS inserted,
+              count(*) FILTER (a.v IS NOT NULL AND b.v IS NOT NULL AND a.v IS DISTINCT FROM b.v) AS updated,
+              count(*) FILTER (b.v IS NULL) AS deleted,
+              count(*) FILTER (a.v IS NOT DISTINCT FROM b.v) AS unchanged
+            FROM {sides[0]} a FULL JOIN {sides[1]} b ON a.k IS NOT DISTINCT FROM b.k"""
+        )
+    return " UNION ALL ".join(parts)
+
+
+WAREHOUSE_CHANGE_SYNC_SQL = _changes_sql()

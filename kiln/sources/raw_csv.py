@@ -23,6 +23,7 @@ from kiln.functions.csv_text import (
     BYTE_ORDER_MARK,
     conversion_failed,
     convert,
+    day_first_as_iso,
     fields,
     is_well_formed,
     strip_bom,
@@ -78,12 +79,13 @@ def _union_columns() -> list[tuple[str, T.DataType]]:
 UNION_COLUMNS = _union_columns()
 
 
-def _parse_columns(feed: str, values: Column, count_ok: Column):
+def _parse_columns(feed: str, values: Column, count_ok: Column, day_first: bool):
     """Typed values and a type-error count for one feed's declared columns."""
     typed, errors = {}, []
     for i, (name, dtype) in enumerate(schemas.FEED_COLUMNS[feed]):
         raw = F.try_element_at(values, F.lit(i + 1))
-        value = convert(raw, dtype)
+        dated = isinstance(dtype, (T.DateType, T.TimestampNTZType))
+        value = convert(day_first_as_iso(raw) if day_first and dated else raw, dtype)
         typed[name] = F.when(count_ok, value)
         errors.append(F.when(conversion_failed(raw, value), 1).otherwise(0))
     total = errors[0]
@@ -92,13 +94,13 @@ def _parse_columns(feed: str, values: Column, count_ok: Column):
     return typed, total
 
 
-def parse_data_lines(data: DataFrame, feeds=schemas.FEEDS) -> DataFrame:
+def parse_data_lines(data: DataFrame, feeds=schemas.FEEDS, day_first: bool = False) -> DataFrame:
     """Parse data lines of the given feeds into the union of declared columns.
 
     Adds ``good`` (loads cleanly), ``well_shaped`` (valid CSV with the declared
     field count), ``type_errors`` (non-empty fields that failed to convert) and
     ``reason`` (a short label for bad lines). Columns a feed does not declare
-    are NULL on its rows.
+    are NULL on its rows. With ``day_first``, dates may also be written ``dd/MM/yyyy``.
     """
     values = F.col("_values")
     well_formed = is_well_formed(F.col("line"))
@@ -107,7 +109,7 @@ def parse_data_lines(data: DataFrame, feeds=schemas.FEEDS) -> DataFrame:
     for feed in feeds:
         width[feed] = len(schemas.FEED_COLUMNS[feed])
         count_ok = well_formed & (n_fields == width[feed])
-        typed_by_feed[feed], errors_by_feed[feed] = _parse_columns(feed, values, count_ok)
+        typed_by_feed[feed], errors_by_feed[feed] = _parse_columns(feed, values, count_ok, day_first)
     feed_col = F.col("feed")
 
     def by_feed(per_feed: dict[str, Column], default: Column) -> Column:

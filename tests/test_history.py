@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from kiln.operators.versioning import versions
+from kiln.operators.versioning import versions, with_held_version
 from kiln.plans import gold, history
 from kiln.plans.silver import clean_order_items, clean_orders, clean_products
 from kiln.session import fresh_folder
@@ -105,3 +106,30 @@ def test_stopped_sequence_ends_like_a_clean_run(spark, odd_dir, monkeypatch, job
     monkeypatch.setattr(history, "record_batch", record)
     again = job(spark, odd_dir)
     assert again.exceptAll(clean).isEmpty() and clean.exceptAll(again).isEmpty()
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_sales_as_sold_match_a_lookup_per_row(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same_rows(history.fact_sales_as_sold(spark, tables), duckdb_rows(tables, history.FACT_SALES_AS_SOLD_SQL))
+
+
+def test_held_versions_of_a_frequent_key(spark):
+    """One key on most rows, days before the first version, missing keys and days."""
+    day = dt.date(2025, 9, 1)
+    rows = [("hot" if n % 3 else f"k{n % 5}" if n % 2 else None, day + dt.timedelta(n % 20) if n % 7 else None, n) for n in range(4000)]
+    versions = {(k, day + dt.timedelta(s)): f"{k} {s}" for k in ("hot", "k1", "k3") for s in (3, 9, 15)}
+    history_rows = [(k, start, text) for (k, start), text in versions.items()]
+    found = with_held_version(
+        spark.createDataFrame(rows, "k string, day date, n long"),
+        spark.createDataFrame(history_rows, "k string, valid_from date, text string"),
+        "k",
+        "day",
+        {"text": "text"},
+    )
+    got = {r["n"]: r["text"] for r in found.collect()}
+    assert len(got) == len(rows)
+    for key, on, n in rows:
+        starts = sorted(s for k, s in versions if k == key)
+        held = [s for s in starts if on and s <= on][-1:] or starts[:1]
+        assert got[n] == (versions[key, held[0]] if on and held else None), (key, on)

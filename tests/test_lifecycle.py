@@ -15,6 +15,8 @@ from tests.compare import assert_same_rows, duckdb_rows
 CASES = [
     (lifecycle.order_fulfilment_lag, lifecycle.ORDER_FULFILMENT_LAG_SQL),
     (lifecycle.customer_cohort_revenue, lifecycle.CUSTOMER_COHORT_REVENUE_SQL),
+    (lifecycle.retract_canceled_sales, lifecycle.RETRACT_CANCELED_SALES_SQL),
+    (lifecycle.order_line_fates, lifecycle.ORDER_LINE_FATES_SQL),
 ]
 
 
