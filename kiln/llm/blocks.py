@@ -29,24 +29,6 @@ def smaller_side(df: DataFrame, rows: int, max_rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def look_up(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner", most: int = 10_000) -> DataFrame:
-    """Join ``rows`` with ``facts``, which has at most one row per ``key``.
-
-    Keys that hold more than one in ``most`` of all rows would overload a task.
-    There are fewer than ``most`` of them, so their facts are broadcast and their
-    rows stay where they are; all other rows are joined by a shuffle. ``rows``
-    should be stored, as it is read several times.
-    """
-    uses = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_uses"))
-    limit = rows.count() / most
-    frequent = [r[0] for r in uses.where((F.col("_uses") > limit) & (F.col("_uses") > 1000)).collect()]
-    if not frequent:
-        return rows.join(facts, key, how)
-    listed = F.broadcast(rows.sparkSession.createDataFrame([(k,) for k in frequent], rows.select(key).schema))
-    hot = rows.join(listed, key, "left_semi").join(F.broadcast(facts.join(listed, key, "left_semi")), key, how)
-    return hot.unionByName(rows.join(listed, key, "left_anti").join(facts, key, how))
-
-
 def meet_queries(rows: DataFrame, queries: DataFrame, blocks: int, size: int, max_broadcast: int = 64_000_000) -> DataFrame:
     """Every row of ``rows`` with every block of a query set.
 
