@@ -79,3 +79,29 @@ def heavy_hitters(df: DataFrame, column: str, share: float, error: float | None
     return merged.where(
         ~F.col("_total") & (F.col("count") >= F.lit(n * (share - error)))
     ).select(F.col("value").alias(column), F.col("count").alias("estimate"))
+
+
+def distinct_summaries(df: DataFrame, day: str, value: str, size: int = 16) -> DataFrame:
+    """One row per ``day``: a mergeable sketch of the distinct values, of at most 2^``size`` bytes.
+
+    Merged sketches estimate the distinct values of several days together; with the
+    default size the error has a standard deviation of 0.4 %. NULLs don't count.
+    """
+    return df.groupBy(day).agg(F.hll_sketch_agg(value, size).alias("sketch"))
+
+
+def distinct_in_spans(summaries: DataFrame, day: str, span_days: list[int], *sums: str) -> DataFrame:
+    """Estimated distinct values in the spans that end on each ``day`` of ``summaries``.
+
+    Returns ``last_date``, ``span_days``, ``distinct`` and the sums of the columns
+    ``sums`` over the span. Only the summaries are read.
+    """
+    spans = F.explode(F.array(*[F.lit(n) for n in span_days])).alias("span_days")
+    reach = summaries.select("*", spans).withColumn("_ahead", F.explode(F.sequence(F.lit(0), F.col("span_days") - 1)))
+    ends = summaries.select(F.col(day).alias("last_date"))
+    return (
+        reach.withColumn("last_date", F.date_add(day, F.col("_ahead")))
+        .join(ends, "last_date", "left_semi")
+        .groupBy("last_date", "span_days")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct"), *[F.sum(s).alias(s) for s in sums])
+    )

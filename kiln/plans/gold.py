@@ -11,8 +11,9 @@ splitting.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln import schemas
@@ -25,7 +26,9 @@ from kiln.plans.silver import (
     SILVER_ORDERS_SQL,
     SILVER_PRODUCTS_SQL,
 )
+from kiln.session import fresh_folder
 from kiln.sources.feeds import read_feed
+from kiln.sources.tables import store_bucketed
 
 BATCH = schemas.BATCH_COLUMN
 
@@ -147,6 +150,15 @@ def build_gold(silver: dict[str, DataFrame], run_date, as_of=None, fact_variant:
     }
 
 
+def fact_sales_from_buckets(orders: str, items: str, spark: SparkSession) -> DataFrame:
+    """The latest fact from two catalog tables bucketed by ``order_id``.
+
+    Orders and lines with one id lie in buckets of one number, so neither side is
+    shuffled, however often the fact is rebuilt.
+    """
+    return fact_sales_latest(spark.table(orders), spark.table(items), None)
+
+
 # Jobs over a folder of typed feed tables standing as bronze.
 
 
@@ -184,6 +196,16 @@ def gold_fact_sales_latest(spark, tables_dir: str, run_date=None, stamped: bool
     )
 
 
+def gold_fact_sales_bucketed(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
+    """The latest fact, built without a shuffle from silver stored in buckets of order ids."""
+    folder = fresh_folder(spark, "bucketed")
+    names = {}
+    for feed in ("orders", "order_items"):
+        names[feed] = f"{feed}_{uuid.uuid4().hex}"
+        store_bucketed(_silver(spark, tables_dir, feed), names[feed], f"{folder}/{feed}", "order_id", buckets)
+    return fact_sales_from_buckets(names["orders"], names["order_items"], spark)
+
+
 def gold_dim_customers(spark, tables_dir: str, run_date=None) -> DataFrame:
     run_date = run_date or run_date_of(spark, tables_dir)
     return dim_customers(_silver(spark, tables_dir, "customers"), run_date)

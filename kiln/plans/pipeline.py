@@ -29,6 +29,7 @@ from kiln.sources import raw_csv
 from kiln.sources.feeds import read_feed, read_feed_files
 from kiln.sources.lake import Lake
 from kiln.sources.landing import landed_files, read_landing_folder
+from kiln.sources.publication import Publication, visible_rows
 from kiln.sources.synced import ACTIONS, SyncedTable
 from kiln.sources.tables import read_table, rows_per_batch, write_batches, write_snapshot
 from kiln.sources.warehouse import PartialLoad, Target, load_date
@@ -330,6 +331,26 @@ def sync_warehouse(
     return status
 
 
+# Publication: all tables of a date at once.
+
+
+def gold_publication(lake: Lake, exports: dict[str, str] | None = None) -> Publication:
+    """The warehouse tables that are published together."""
+    exports = exports or DEFAULT_EXPORTS
+    return Publication(lake.warehouse("published"), {name: GOLD_SCHEMAS[source] for source, name in exports.items()}, lake.fmt)
+
+
+def publish_gold(spark: SparkSession, lake: Lake, run_date, exports: dict[str, str] | None = None) -> bool:
+    """Publish the lake's gold tables of ``run_date`` so that readers see all of them or none."""
+    rows = {
+        name: read_table(spark, lake.gold(source), GOLD_SCHEMAS[source], lake.fmt).where(
+            F.col(BATCH) == F.lit(str(validate_run_date(run_date))).cast("date")
+        )
+        for source, name in (exports or DEFAULT_EXPORTS).items()
+    }
+    return gold_publication(lake, exports).publish(rows, run_date)
+
+
 # The daily job.
 
 
@@ -604,6 +625,35 @@ def warehouse_change_sync(
     return spark.createDataFrame(status, SYNC_STATUS_SCHEMA)
 
 
+def publish_gold_together(
+    spark: SparkSession, tables_dir: str, previous_date: str = "2025-09-29", run_date: str = "2025-09-30"
+) -> DataFrame:
+    """What warehouse readers see before, during and after a publication that stops midway."""
+    lake = Lake(fresh_folder(spark, "lake"))
+    feeds = ("orders", "order_items", "products", "inventory_updates")
+    bronze = {f: read_feed(spark, tables_dir, f) for f in feeds}
+    dates = {r[0] for df in bronze.values() for r in df.select(BATCH).distinct().collect()}
+    last = validate_run_date(run_date)
+    run_silver(spark, lake, [d for d in dates if d <= last], bronze=bronze, feeds=feeds)
+    for day in (previous_date, run_date):
+        run_gold(spark, lake, day, wanted=list(DEFAULT_EXPORTS))
+        if day == previous_date:
+            publish_gold(spark, lake, day)
+    publication, seen = gold_publication(lake), []
+
+    def look(moment: str) -> None:
+        seen.extend((moment, *row) for row in visible_rows(spark, publication, (previous_date, run_date)))
+
+    look("before")
+    # The stopped attempt: one table was sent, the others were not.
+    source, name = next(iter(DEFAULT_EXPORTS.items()))
+    publication.send(name, read_table(spark, lake.gold(source), GOLD_SCHEMAS[source], lake.fmt), run_date)
+    look("stopped")
+    publish_gold(spark, lake, run_date)
+    look("published")
+    return spark.createDataFrame(seen, "moment string, target_table string, previous_rows bigint, new_rows bigint")
+
+
 def _records_sql(source: str, columns: str, key: str, order: str) -> str:
     """Each record of a table with all its rows as one sorted list."""
     return f"SELECT {key} AS k, list(ROW({columns}) ORDER BY {order}) AS v FROM {source} GROUP BY {key}"

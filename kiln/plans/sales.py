@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.operators.sketches import heavy_hitters
+from kiln.operators.sketches import distinct_in_spans, distinct_summaries, heavy_hitters
 from kiln.plans import gold
 from kiln.plans.silver import CLEANERS
 from kiln.sources.feeds import read_feed
@@ -322,6 +322,25 @@ def approx_distinct_customers_by_day(spark: SparkSession, tables_dir: str) -> Da
     return approx_distinct_customers(report_fact(spark, tables_dir))
 
 
+def store_customer_summaries(fact: DataFrame, path: str) -> None:
+    """Store, per order date, its number of orders and a small sketch of its customers."""
+    orders = fact.where(F.col("order_date").isNotNull()).select("order_id", "order_date", "customer_id").distinct()
+    counts = orders.groupBy("order_date").agg(F.count(F.lit(1)).alias("orders"))
+    distinct_summaries(orders, "order_date", "customer_id").join(counts, "order_date").write.parquet(path)
+
+
+def customers_in_any_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and estimated different customers in the 7 and 30 days up to each order date.
+
+    An order has one date, so orders of several days add up; customers are estimated
+    from the stored summaries alone.
+    """
+    path = f"{fresh_folder(spark, 'customer-summaries')}/by_date"
+    store_customer_summaries(report_fact(spark, tables_dir), path)
+    spans = distinct_in_spans(spark.read.parquet(path), "order_date", [7, 30], "orders")
+    return spans.select("last_date", "span_days", "orders", F.col("distinct").alias("customers_estimate"))
+
+
 def approx_price_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = _silver(spark, tables_dir, "order_items")
     return approx_price_quantiles(items, _dim_products(spark, tables_dir))
@@ -333,6 +352,15 @@ def approx_heavy_hitter_products(spark: SparkSession, tables_dir: str) -> DataFr
 
 # Reference SQL (DuckDB) over the raw feed views.
 
+CUSTOMERS_IN_ANY_SPAN_SQL = f"""
+WITH f AS ({gold.GOLD_FACT_SALES_LATEST_SQL}),
+d AS (SELECT DISTINCT order_date FROM f WHERE order_date IS NOT NULL)
+SELECT d.order_date AS last_date, span_days, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers
+FROM d, (VALUES (7), (30)) s(span_days), f
+WHERE f.order_date <= d.order_date AND f.order_date > d.order_date - span_days
+GROUP BY ALL
+"""
+
 _FACT = f"WITH {gold.SILVER_CTES_SQL}, {gold.FACT_SALES_LATEST_CTE_SQL}"
 
 SALES_BY_STATUS_SQL = f"""{_FACT}

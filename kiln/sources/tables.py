@@ -116,15 +116,12 @@ def rows_per_batch(df: DataFrame, dates: Iterable) -> dict[str, int]:
     return dict.fromkeys(wanted, 0) | {date_text(r[0]): r["rows"] for r in found}
 
 
-def _partition_files(spark: SparkSession, path: str, dates: Iterable[str]) -> dict[str, set[str]]:
-    """File names in each innermost partition folder of the listed batches."""
-    jvm = spark.sparkContext._jvm
+def _batch_files(spark: SparkSession, path: str, day: str) -> dict[str, set[str]]:
+    """File names in each innermost partition folder of one batch."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BATCH}={day}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found: dict[str, set[str]] = {}
-    for d in dates:
-        folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{BATCH}={d}")
-        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(folder):
-            continue
+    if fs.exists(folder):
         files = fs.listFiles(folder, True)
         while files.hasNext():
             file = files.next().getPath()
@@ -132,6 +129,24 @@ def _partition_files(spark: SparkSession, path: str, dates: Iterable[str]) -> di
     return found
 
 
+def _empty_unwritten(
+    df: DataFrame, path: str, partition_by: Sequence[str], fmt: str, before: dict[str, dict[str, set[str]]]
+) -> None:
+    """Empty the partitions of a rewritten batch that got no new files; ``before`` lists all old ones."""
+    spark = df.sparkSession
+    nothing = spark.createDataFrame([], df.drop(BATCH).schema)
+    inner = [c for c in partition_by if c != BATCH]
+    for day, old in before.items():
+        now = _batch_files(spark, path, day) if old else {}
+        unwritten = [folder for folder, files in old.items() if now.get(folder) == files]
+        if unwritten and now == old:
+            writer = nothing.write.format(fmt).mode("overwrite")
+            (writer.partitionBy(*inner) if inner else writer).save(f"{path.rstrip('/')}/{BATCH}={day}")
+        else:
+            for folder in unwritten:
+                nothing.drop(*inner).write.format(fmt).mode("overwrite").save(folder)
+
+
 def write_batches(
     df: DataFrame,
     path: str,
@@ -168,13 +183,9 @@ def write_batches(
     if mode == "append":
         writer.mode("append").save(path)
     else:
-        before = _partition_files(spark, path, dates)
+        before = {d: _batch_files(spark, path, d) for d in dates}
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
-        after = _partition_files(spark, path, dates) if before else {}
-        nothing = spark.createDataFrame([], df.drop(*partition_by).schema)
-        for folder, files in before.items():
-            if after.get(folder) == files:  # nothing new came, so the old rows must go
-                nothing.write.format(fmt).mode("overwrite").save(folder)
+        _empty_unwritten(df, path, partition_by, fmt, before)
     return rows_per_batch(read_table(spark, path, df.schema, fmt), dates)
 
 
@@ -195,6 +206,16 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return int(observation.get.get("rows") or 0)
 
 
+def store_bucketed(df: DataFrame, name: str, path: str, key: str, buckets: int, fmt: str = "parquet") -> None:
+    """Store ``df`` at ``path`` in buckets of ``key``, as catalog table ``name``.
+
+    Joins and groupings by ``key`` then need no shuffle, with other tables of as
+    many buckets either. Take about as many buckets as the table has files.
+    """
+    writer = df.repartition(buckets, key).write.format(fmt).option("path", path)
+    writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+
+
 def batch_counts(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Rows per stored batch, read back from storage."""
     return read_table(spark, path, schema, fmt).groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows"))
