@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -94,3 +95,43 @@ def test_components_on_a_chain(spark):
     )
     got = {r.n: r.component for r in connected_components(edges, "n", "v").collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e"}
+
+
+def _with_error(text, rng):
+    at = rng.choice([i for i, c in enumerate(text) if c.isalpha()])
+    after = text[at + 1 :]
+    return text[:at] + rng.choice(["x" + after, after, text[at] * 2 + after, after[:1] + text[at] + after[1:]])
+
+
+def test_people_are_matched_despite_typing_errors(spark):
+    """Made-up people, neighbours with one address and namesakes in other places."""
+    rng = random.Random(1)
+    people = []
+
+    def word(n):
+        return "".join(rng.choice("bcdfgklmnprst") + rng.choice("aeiou") for _ in range(n)).title()
+
+    for n in range(600):
+        name = f"{word(2)} {word(3)}"
+        address = f"{word(3)} Street, {rng.randrange(1, 900)}, {word(3)} - {rng.randrange(10000, 99999)}"
+        people.append((name, address))
+        if n % 10 == 0:
+            people += [(f"{word(2)} {word(3)}", address), (name, f"{word(4)} Road, 7, {word(2)} - 11111")]
+    rows = [(f"{n}", *p) for n, p in enumerate(people)]
+    rows += [(f"{n}#", _with_error(p[0], rng), _with_error(p[1], rng)) for n, p in enumerate(people)]
+    rows += [("copy", *people[0]), ("none", None, "x"), ("blank", " ", " "), ("none too", None, "x")]
+    found = identity.match_people(spark.createDataFrame(rows, "record_id string, name string, address string").repartition(3))
+    person = {r["record_id"]: r["person_id"] for r in found.collect()}
+    assert len(person) == len(rows) and person["copy"] == person["0"]
+    assert len({person["none"], person["blank"], person["none too"]}) == 3
+    groups = defaultdict(set)
+    for record, p in person.items():
+        groups[p].add(record.rstrip("#"))
+    together = sum(person[f"{n}"] == person[f"{n}#"] for n in range(len(people)))
+    mixed = sum(len(g - {"copy"}) > 1 for g in groups.values())
+    assert together >= 0.95 * len(people) and mixed <= 0.05 * len(people)
+
+
+def test_no_records(spark):
+    empty = spark.createDataFrame([], "record_id string, name string, address string")
+    assert identity.match_people(empty).count() == 0
