@@ -186,7 +186,7 @@ def write_batches(
         before = {d: _batch_files(spark, path, d) for d in dates}
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
         _empty_unwritten(df, path, partition_by, fmt, before)
-    return rows_per_batch(read_table(spark, path, df.schema, fmt), dates)
+    return rows_per_batch(read_table(spark, path, df.schema, fmt), dates) if dates else {}
 
 
 def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> int:
