@@ -118,13 +118,13 @@ def apply_upsert_batch(
     write_batches(rows, path, batches=dates, fmt=fmt)
 
 
-def current_state(rows: DataFrame, key: str, value_columns: Sequence[str]) -> DataFrame:
+def current_state(rows: DataFrame, key: str, value_columns: Sequence[str], first: str = BATCH) -> DataFrame:
     """Each key's values from its latest batch, with its first and last batch dates.
 
-    One grouped aggregation, combined before the shuffle.
+    ``first`` names the column with the first batch that a row stands for. One grouped aggregation, combined before the shuffle.
     """
     latest = F.max(F.struct(BATCH, *value_columns)).alias("_latest")
-    state = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(BATCH).alias("first_ingest_date"), latest)
+    state = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(first).alias("first_ingest_date"), latest)
     return state.select(
         key,
         *[F.col(f"_latest.{c}").alias(c) for c in value_columns],

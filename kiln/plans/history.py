@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln import schemas
+from kiln.operators.folding import read_current
 from kiln.operators.merge import applied_batches, batch_number, read_latest, record_batch, store_changes
 from kiln.operators.versioning import (
     apply_upsert_batch,
@@ -150,7 +151,7 @@ def maintain_upsert(
         apply_upsert_batch(path, key, value_columns, _batch(silver_rows, day), [day], lake.fmt)
 
     apply_in_order(spark, lake, name, _batch_dates(silver_rows), apply_one)
-    return current_state(read_table(spark, path, schema, lake.fmt), key, value_columns)
+    return read_current(spark, path, schema, key, value_columns, lake.fmt)
 
 
 def upsert_orders_current(spark: SparkSession, tables_dir: str) -> DataFrame:

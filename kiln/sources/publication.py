@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.operators.concurrency import run_independent
-from kiln.sources.tables import BATCH, date_text, path_exists, read_table
+from kiln.sources.tables import BATCH, date_text, finished_writes, read_table
 
 _MARKERS = "_published"
 
@@ -30,13 +30,7 @@ class Publication:
 
     def dates(self, spark: SparkSession) -> list[str]:
         """Published dates, ascending."""
-        folder = f"{self.location}/{_MARKERS}"
-        if not path_exists(spark, folder):
-            return []
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        found = [s.getPath().getName() for s in fs.listStatus(path)]
-        return sorted(d for d in found if path_exists(spark, f"{folder}/{d}/_SUCCESS"))
+        return finished_writes(spark, f"{self.location}/{_MARKERS}")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """One table's rows of all published dates."""

@@ -32,6 +32,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def finished_writes(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the subfolders of ``folder`` that a completed write left, ascending."""
+    if not path_exists(spark, folder):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath().getName() for s in fs.listStatus(path)]
+    return sorted(name for name in found if path_exists(spark, f"{folder}/{name}/_SUCCESS"))
+
+
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet"
 ) -> DataFrame:
