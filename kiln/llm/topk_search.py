@@ -8,26 +8,28 @@ remaining dimensions). Candidates whose best possible score is below the k-th
 best guaranteed score are removed, and the survivors' columns are compacted
 before the next block. What is left at the end has exact integer scores.
 
-Queries are handled in blocks of bounded size. Each block visits every
-candidate in one pass over the table, in parallel; a task returns at most ``k``
-rows per query, which are then merged per query.
+Queries and candidates are packed into blocks of bounded size by Spark, and every
+block of queries meets every block of candidates inside one plan, whatever their
+numbers. A task keeps the ``k`` best of each query that it has met, and these are
+then merged per query.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.tables import read_table
+from kiln.llm.blocks import meet_queries
+from kiln.llm.tables import read_table, stored
 
-QUERY_BLOCK = 2048  # queries sent to the tasks at once: about 1 MB at 64 dimensions
+QUERY_COMPONENTS = 131_072  # of the queries in one block: 1 MB
 CANDIDATE_BLOCK = 4096
 DIMENSION_BLOCK = 16
+HELD_RESULTS = 1_000_000  # results that a task keeps before it passes them on
 _FOUND = "query_id long, vec_id long, score long"
 
 
@@ -84,40 +86,70 @@ def best_in_block(
     return alive, partial
 
 
-def _search_tasks(query_ids: np.ndarray, queries: np.ndarray, k: int):
-    query_mass = _remaining_mass(queries, DIMENSION_BLOCK)
+def _candidate_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack vectors into rows of up to ``CANDIDATE_BLOCK``: their ids, and one matrix by dimension."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, CANDIDATE_BLOCK):
+            part = batch.slice(start, CANDIDATE_BLOCK)
+            vectors = part.column("vector")
+            dims = int(vectors.value_lengths().to_numpy(zero_copy_only=False).max())
+            ids = part.column("vec_id").to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([ids.tobytes()], pa.binary()), pa.array([_matrix(vectors, dims).T.tobytes()], pa.binary())],
+                names=["ids", "columns"],
+            )
+
+
+def _unpack_queries(packed: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of one block of queries."""
+    vectors = packed.field("vector")
+    dims = int(vectors.value_lengths().to_numpy(zero_copy_only=False).max())
+    return packed.field("vec_id").to_numpy(zero_copy_only=False), _matrix(vectors, dims)
+
+
+def _search_tasks(k: int):
+    none = np.zeros(0, np.int64)
+
+    def passed_on(best: dict[int, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        counts = [len(i) for i, _ in best.values()]
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.repeat(np.array(list(best), np.int64), counts)),
+                pa.array(np.concatenate([none, *[i for i, _ in best.values()]])),
+                pa.array(np.concatenate([none, *[s for _, s in best.values()]])),
+            ],
+            names=["query_id", "vec_id", "score"],
+        )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64),) * 2] * len(query_ids)
+        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        known, query_ids, queries = None, none, none
         for batch in batches:
-            for start in range(0, batch.num_rows, CANDIDATE_BLOCK):
-                part = batch.slice(start, CANDIDATE_BLOCK)
-                ids = part.column("vec_id").to_numpy(zero_copy_only=False)
-                vectors = _matrix(part.column("vector"), queries.shape[1])
-                mass = np.ascontiguousarray(_remaining_mass(vectors, DIMENSION_BLOCK).T)
-                columns = np.ascontiguousarray(vectors.T)
+            for row in range(batch.num_rows):
+                if (block := batch.column("block")[row].as_py()) != known:
+                    known = block
+                    query_ids, queries = _unpack_queries(batch.column("queries")[row].values)
+                ids = np.frombuffer(batch.column("ids")[row].as_buffer(), np.int64)
+                columns = np.frombuffer(batch.column("columns")[row].as_buffer(), np.int64).reshape(-1, len(ids))
+                dims = min(len(columns), queries.shape[1])
+                columns, vectors = columns[:dims], queries[:, :dims]
+                mass = np.ascontiguousarray(_remaining_mass(columns.T, DIMENSION_BLOCK).T)
+                query_mass = _remaining_mass(vectors, DIMENSION_BLOCK)
                 everyone = np.arange(len(ids))
-                for q, query_id in enumerate(query_ids):
-                    old_ids, old_scores = best[q]
-                    allowed = everyone[ids != query_id]
+                for q, query_id in enumerate(query_ids.tolist()):
+                    old_ids, old_scores = best.get(query_id, (none, none))
                     floor = old_scores[-1] if len(old_scores) == k else -np.inf
-                    found, scores = best_in_block(
-                        queries[q], query_mass[q], columns, mass, allowed, k, floor
-                    )
+                    allowed = everyone[ids != query_id]
+                    found, scores = best_in_block(vectors[q], query_mass[q], columns, mass, allowed, k, floor)
                     if len(found):
                         all_ids = np.concatenate([old_ids, ids[found]])
                         all_scores = np.concatenate([old_scores, scores])
                         order = np.lexsort((all_ids, -all_scores))[:k]
-                        best[q] = all_ids[order], all_scores[order]
-        counts = [len(i) for i, _ in best]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.repeat(query_ids, counts), pa.int64()),
-                pa.array(np.concatenate([i for i, _ in best]), pa.int64()),
-                pa.array(np.concatenate([s for _, s in best]), pa.int64()),
-            ],
-            names=["query_id", "vec_id", "score"],
-        )
+                        best[query_id] = all_ids[order], all_scores[order]
+                if len(best) * k > HELD_RESULTS:
+                    yield passed_on(best)
+                    best = {}
+        yield passed_on(best)
 
     return search
 
@@ -147,22 +179,19 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
     )
-    found = None
-    stream = queries.toLocalIterator(prefetchPartitions=True)
-    while block := list(islice(stream, QUERY_BLOCK)):  # bounded, whatever the number of queries
-        dims = max(len(r["vector"]) for r in block)
-        ids = np.array([r["vec_id"] for r in block], np.int64)
-        matrix = _matrix(pa.array([r["vector"] for r in block], pa.list_(pa.int64())), dims)
-        part = rows.mapInArrow(_search_tasks(ids, matrix, k), _FOUND)
-        found = part if found is None else found.unionAll(part)
-    if found is None:
-        found = vectors.sparkSession.createDataFrame([], _FOUND)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
+    queries = stored(queries, "vector-queries")
+    components = queries.agg(F.coalesce(F.sum(F.size("vector") + 1), F.lit(0))).first()[0]
+    blocks = max(1, -(-components // QUERY_COMPONENTS))
+    packed = queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block")).agg(
+        F.collect_list(F.struct("vec_id", "vector")).alias("queries")
     )
+    candidates = rows.mapInArrow(_candidate_blocks, "ids binary, columns binary")
+    found = meet_queries(candidates, packed, blocks, 8 * components).mapInArrow(_search_tasks(k), _FOUND)
+    # Two steps, so that no task gets the results of all tasks for a query.
+    for share in (F.pmod(F.xxhash64("vec_id"), F.lit(64)), F.lit(0)):
+        order = Window.partitionBy("query_id", share).orderBy(F.desc("score"), "vec_id")
+        found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from kiln.llm import topk_search
+from kiln.llm import blocks, topk_search
+from kiln.session import fresh_folder
 
 
 def test_equals_full_comparison_with_ties(spark):
@@ -27,8 +31,19 @@ def test_odd_vectors_and_empty_table(spark):
     assert topk_search.top_k_search(df.limit(0), F.col("vec_id") == 0).count() == 0
 
 
-def test_queries_in_several_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("max_broadcast", [64_000_000, 0])
+def test_queries_in_several_blocks(spark, monkeypatch, max_broadcast):
     df = spark.createDataFrame([(i, [i, 1]) for i in range(30)], "vec_id long, vector array<long>")
     whole = topk_search.top_k_search(df, F.lit(True), k=3).orderBy("query_id", "rank").collect()
-    monkeypatch.setattr(topk_search, "QUERY_BLOCK", 7)
+    assert len(whole) == 90
+    monkeypatch.setattr(topk_search, "QUERY_COMPONENTS", 20)
+    monkeypatch.setattr(topk_search, "HELD_RESULTS", 10)
+    monkeypatch.setattr(topk_search, "meet_queries", partial(blocks.meet_queries, max_broadcast=max_broadcast))
     assert topk_search.top_k_search(df, F.lit(True), k=3).orderBy("query_id", "rank").collect() == whole
+
+
+def test_embeddings_are_scaled_and_odd_ones_left_out(spark):
+    rows = [(0, [0.5, -0.0001]), (1, [1.0, 1.0]), (2, [float("nan"), 1.0]), (3, [float("inf"), 1.0]), (4, [None, 1.0]), (5, None)]
+    folder = fresh_folder(spark, "embeddings")
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{folder}/embeddings.parquet")
+    assert [tuple(r) for r in topk_search.nearest_embeddings(spark, folder).collect()] == [(0, 1, 1, 512 * 1024 - 1024)]
