@@ -119,15 +119,36 @@ def grade_documents(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     return docs.mapInArrow(score, schema)
 
 
-def is_held_out(doc_id: Column) -> Column:
-    """A fifth of all documents, by checksum of the id, whose ratings are never read."""
-    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(True))
+def is_held_out(name: Column) -> Column:
+    """A fifth of all rows, by checksum of what names them, whose ratings are never read."""
+    return F.coalesce(F.crc32(name.cast("string")) % 5 == 0, F.lit(True))
+
+
+def texts_by_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every text of ``graded_texts``, learned from those that editors graded.
+
+    Grades go from 0 (unusable) to 4 (excellent). ``selected`` marks texts that are
+    more likely excellent than not. Held-out texts are drawn by their content, so
+    that copies of a text are never on both sides.
+    """
+    texts = read_table(spark, tables_dir, "graded_texts").withColumnRenamed("text_id", "doc_id")
+    held_out = is_held_out(F.col("text"))
+    model = fit(texts, texts.where(F.col("grade").isNotNull() & ~held_out))
+    return grade_documents(texts, model).select(
+        F.col("doc_id").alias("text_id"),
+        "grade",
+        held_out.alias("held_out"),
+        "expected_grade",
+        "top_probability",
+        (F.col("top_probability") >= SELECT_FROM).alias("selected"),
+    )
 
 
 def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected grade of every corpus document, and whether it is selected for training.
 
-    Ratings have three grades: one point for good quality, one for not being toxic.
+    The corpus has no graded ratings, so three grades are made from its yes/no labels:
+    one point for good quality, one for not being toxic.
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     ratings = (

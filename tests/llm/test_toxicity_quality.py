@@ -7,6 +7,7 @@ import pyarrow as pa
 from corpus_rows import odd_texts, table, words
 
 from kiln.llm import hashed_text, quality, toxicity
+from kiln.session import fresh_folder
 
 INSULTS = ["blorgface", "snarkwit", "drubbler", "moffhead", "grindlesnout"]  # invented
 
@@ -59,6 +60,22 @@ def test_grades_of_unseen_texts(spark):
     assert np.mean([(found[i]["top_probability"] >= 0.5) == (g == 2) for i, _, g in test]) > 0.93
 
 
+def test_texts_by_grade(spark):
+    rng, rows = random.Random(5), []
+    for i in range(800):  # the worse, the more words are broken by marks
+        grade = i % 5
+        text = " ".join(w if rng.random() > 0.12 * (4 - grade) else "$$" for w in words(rng, 60, 2000).split(" "))
+        rows.append((i, text, grade if i % 3 else None))
+    rows += [(800, None, 1), (801, "", 2), (802, None, None), (803, rows[1][1], 4)]
+    folder = fresh_folder(spark, "graded")
+    spark.createDataFrame(rows, "text_id long, text string, grade int").write.parquet(f"{folder}/graded_texts.parquet")
+    found = {r["text_id"]: r for r in quality.texts_by_grade(spark, folder).collect()}
+    assert sorted(found) == list(range(804))
+    assert found[1]["held_out"] == found[803]["held_out"] and found[1]["expected_grade"] == found[803]["expected_grade"]
+    unseen = [i for i in range(800) if found[i]["held_out"] or found[i]["grade"] is None]
+    assert np.corrcoef([found[i]["expected_grade"] for i in unseen], [i % 5 for i in unseen])[0, 1] > 0.8
+
+
 def test_odd_texts_and_missing_labels(spark):
     docs, none = table(spark, odd_texts()), spark.createDataFrame([], "doc_id long, toxic int, grade int, text string")
     for scored in (
