@@ -13,9 +13,10 @@ order that is indexed reaches further for it. Sets that have little left without
 them are also indexed by single rare shingles, and those that consist of hardly
 anything else by combinations of frequent shingles.
 
-Documents with an equal key form clusters. Only clustered documents are verified,
-exactly, by multiplying shingle incidence matrices block by block. Equal sets are
-verified once. No step writes all pairs of a group: tasks return each document's
+Documents with an equal key form clusters, if their sets are also of similar size:
+a set can't share four fifths of itself with one twice as large. Only clustered
+documents are verified, exactly, by multiplying shingle incidence matrices block by
+block. Equal sets are verified once. No step writes all pairs of a group: tasks return each document's
 number of links and one link towards each connected group.
 """
 
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.blocks import meet_in_blocks
+from kiln.llm.blocks import meet_in_blocks, smaller_side
 from kiln.llm.shingles import mix, shingle_sets
 from kiln.llm.tables import match_rows, read_table, rows_with_ids, text_blocks
 from kiln.operators.graph import components_of_links
@@ -37,7 +38,9 @@ from kiln.session import checkpoint_dir
 BLOCK_SHINGLES = 400_000  # shingles of one verification block, about 3 MB
 BLOCK_SETS = 1000
 MAX_FREQUENT = 1_000_000
+MAX_BROADCAST = 1_000_000  # clustered sets sent to all tasks; the shingles of more are shuffled once more
 _COLUMNS = 4096  # shingles multiplied at once
+_SIZE_STEP = 1.08  # from one class of set sizes to the next
 
 
 def shared_stretch(size: int, left: int, percent: int) -> int:
@@ -115,9 +118,19 @@ def frequent_shingles(docs: DataFrame, size: int, total: int) -> np.ndarray:
 
 
 def _set_key(shingles: np.ndarray) -> int:
-    """One number for the whole set; equal sets only have the same."""
+    """One number for the whole set; equal sets only have the same.
+
+    Its highest byte is the class of the set's size, so larger sets have larger
+    keys, apart from those of one class.
+    """
     total = np.sum(mix(shingles), dtype=np.uint64, keepdims=True)
-    return int(mix(total + np.uint64(len(shingles))).view(np.int64)[0])
+    size_class = min(255, int(np.log(max(1, len(shingles))) / np.log(_SIZE_STEP)))
+    return (size_class - 128 << 56) + int(mix(total + np.uint64(len(shingles)))[0] >> np.uint64(8))
+
+
+def size_classes_apart(percent: int) -> int:
+    """How far the size classes of two similar sets can lie apart."""
+    return int(np.log(100 / percent) / np.log(_SIZE_STEP)) + 1
 
 
 def _set_rows(size: int):
@@ -139,10 +152,10 @@ def _set_rows(size: int):
 
 
 def _combination_rows(size: int, percent: int, frequent: np.ndarray):
-    """Rows ``(combination, set_key)``, each combination once per block of texts.
+    """Rows ``(combination, set_key)``, each combination once per block of texts and class of sizes.
 
-    Other sets of the block with the same combination are linked to its first
-    set through a combination of their own, once however many they share.
+    Other sets of the block and class with the same combination are linked to the
+    first one through a combination of their own, once however many they share.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,9 +167,9 @@ def _combination_rows(size: int, percent: int, frequent: np.ndarray):
                 keys.append(combinations(shingles, percent, frequent))
                 nodes.append(np.full(len(keys[-1]), _set_key(shingles)))
             key, node = np.concatenate(keys), np.concatenate(nodes)
-            order = np.argsort(key, kind="stable")
+            order = np.lexsort((node, key))
             key, node = key[order], node[order]
-            new = np.diff(key, prepend=~key[:1]) != 0
+            new = (np.diff(key, prepend=~key[:1]) != 0) | (np.diff(node >> 56, prepend=node[:1] >> 56) != 0)
             first = node[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(key) else node
             other = first != node
             links = np.unique(np.stack([first[other], node[other]], axis=1), axis=0)
@@ -173,17 +186,27 @@ def _combination_rows(size: int, percent: int, frequent: np.ndarray):
     return rows
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between neighbouring rows with the same combination; the rows are sorted by it."""
-    last_key, last_node = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        key = np.concatenate([last_key, batch.column("combination").to_numpy()])
-        node = np.concatenate([last_node, batch.column("set_key").to_numpy()])
-        same = np.flatnonzero((key[1:] == key[:-1]) & (node[1:] != node[:-1]))
-        last_key, last_node = key[-1:], node[-1:]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(node[same]), pa.array(node[same + 1])], names=["left", "right"]
-        )
+def _neighbours(percent: int):
+    """Links between neighbouring rows with the same combination and similar sizes.
+
+    The rows are sorted by combination and set, and so by size. Between two similar
+    sets only sets of sizes between theirs follow, so a chain of links joins them.
+    """
+    apart = size_classes_apart(percent)
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_key, last_node = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            key = np.concatenate([last_key, batch.column("combination").to_numpy()])
+            node = np.concatenate([last_node, batch.column("set_key").to_numpy()])
+            near = np.diff(node >> 56) <= apart
+            same = np.flatnonzero((key[1:] == key[:-1]) & (node[1:] != node[:-1]) & near)
+            last_key, last_node = key[-1:], node[-1:]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(node[same]), pa.array(node[same + 1])], names=["left", "right"]
+            )
+
+    return links
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -292,16 +315,16 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
             _combination_rows(shingle_words, percent, frequent), "combination long, set_key long"
         )
         .repartition("combination")
-        .sortWithinPartitions("combination")
-        .mapInArrow(_neighbours, "left long, right long")
+        .sortWithinPartitions("combination", "set_key")
+        .mapInArrow(_neighbours(percent), "left long, right long")
     )
     clusters = components_of_links(links).select(F.col("node").alias("set_key"), F.col("component").alias("cluster"))
     members = clusters.join(sets, "set_key").checkpoint()
-    pairs = _block_pairs(members)
+    pairs = _block_pairs(members).checkpoint()
     chosen = rows_with_ids(docs, members.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id")
     shingles = chosen.mapInArrow(_shingle_rows(shingle_words), "set_key long, shingles binary")
     verified = (
-        pairs.join(shingles, "set_key")
+        shingles.join(smaller_side(pairs, pairs.count(), MAX_BROADCAST), "set_key")
         .groupBy("bin", "i", "j")
         .applyInArrow(_verify(percent), "set_key long, reaches long, n_links long")
         .checkpoint()

@@ -15,7 +15,7 @@ from kiln.session import fresh_folder
 # Texts are handed to numpy in blocks of about this many bytes, so that the
 # working arrays of one task stay small whatever the batch size. A longer text
 # makes a block of its own.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

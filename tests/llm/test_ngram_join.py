@@ -4,6 +4,8 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from corpus_rows import odd_texts, table, words
 
@@ -67,3 +69,19 @@ def test_empty_table(spark):
     docs = table(spark, odd_texts()).limit(0)
     assert ngram_join.similar_documents(docs).count() == 0
     assert ngram_join.one_of_each_group(docs).count() == 0
+
+
+def test_sets_of_different_size_form_no_cluster():
+    """Sets with one key in common; only the first two are of similar size."""
+    sets = [ngram_join._set_key(np.arange(n, dtype=np.uint64)) for n in (100, 110, 200, 1000)]
+    assert sets == sorted(sets)
+    rows = pa.RecordBatch.from_arrays([pa.array([7] * 4), pa.array(sets)], names=["combination", "set_key"])
+    links = pa.Table.from_batches(ngram_join._neighbours(80)(iter([rows])))
+    assert links.to_pydict() == {"left": sets[:1], "right": sets[1:2]}
+
+
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_similar_sizes_are_never_too_far_apart(percent):
+    for size in [*range(1, 300), 12_345, 9_999_999]:
+        small, large = (ngram_join._set_key(np.zeros(min(n, 10**6), np.uint64)) >> 56 for n in (size, size * 100 // percent))
+        assert 0 <= large - small <= ngram_join.size_classes_apart(percent)
