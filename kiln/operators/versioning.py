@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.operators.lookup import look_up
+from kiln.operators.matching import rows_of_keys
 from kiln.sources.tables import read_table, write_batches
 
 BATCH = "ingest_date"
@@ -90,9 +91,7 @@ def apply_versions_batch(
     day = F.lit(str(batch_date)).cast("date")
     batch = batch_rows.where(F.col(key).isNotNull()).select(key, *value_columns, day.alias(BATCH))
     earlier = (
-        read_table(spark, path, batch.schema, fmt)
-        .where(F.col(BATCH) < day)
-        .join(batch.select(key), key, "left_semi")
+        rows_of_keys(read_table(spark, path, batch.schema, fmt).where(F.col(BATCH) < day), batch, key)
         .groupBy(key)
         .agg(F.max(F.struct(BATCH, _values(None, value_columns).alias("v")))["v"].alias("_before"))
     )
