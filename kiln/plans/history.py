@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from kiln import schemas
 from kiln.operators.folding import read_current
+from kiln.operators.matching import rows_of_keys
 from kiln.operators.merge import applied_batches, batch_number, read_latest, record_batch, store_changes
 from kiln.operators.versioning import (
     apply_upsert_batch,
@@ -201,8 +202,8 @@ def apply_fact_batch(path: str, silver_orders: DataFrame, silver_items: DataFram
         .distinct()
     )
     upto = F.col(BATCH) <= F.lit(str(day)).cast("date")
-    orders = silver_orders.where(upto).join(touched, "order_id", "left_semi")
-    items = silver_items.where(upto).join(touched, "order_id", "left_semi")
+    orders = rows_of_keys(silver_orders.where(upto), touched, "order_id")
+    items = rows_of_keys(silver_items.where(upto), touched, "order_id")
     rows = gold.fact_sales_latest_by_header_batch(orders, items)
     store_changes(path, FACT_SCHEMA, "order_id", touched, rows, batch_number(day), fmt)
 
