@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import Row
 
+from kiln.operators import baskets as operators
 from kiln.operators.graph import connected_components
 from kiln.plans import baskets, gold, identity
 from tests.compare import assert_same_rows, duckdb_rows
@@ -37,6 +38,16 @@ def test_frequent_itemsets_match_brute_force(spark, odd_dir):
         assert size == len(items) and orders == expected[items]
 
 
+def test_itemsets_are_counted_without_trees_in_memory(spark):
+    """Sets come from aggregations, which can spill; a tree of all baskets would have to fit into one task."""
+    rows = [(order, f"p{n}") for order in ("a", "b", "c", None) for n in range(6)]
+    fact = spark.createDataFrame(rows, "order_id string, product_id string")
+    found = operators.frequent_itemsets(fact, min_orders=4)
+    assert Counter(r.size for r in found.collect()) == {1: 6, 2: 15, 3: 20, 4: 15, 5: 6, 6: 1}
+    assert {r.orders for r in found.collect()} == {4}
+    assert "FPGrowth" not in found.rdd._jrdd.toDebugString()
+
+
 def test_pairs_and_rules_match_sql(spark, odd_dir):
     assert_same_rows(
         baskets.product_pairs_bought_together(spark, odd_dir),
