@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln import schemas
+from kiln.operators.matching import rows_of_keys
 from kiln.operators.merge import read_latest, store_changes
 from kiln.operators.rules import apply_rules
 from kiln.operators.versioning import apply_upsert_batch, batch_schema, current_state
@@ -35,16 +36,20 @@ from kiln.sources.tables import read_table, write_batches
 
 BATCH = schemas.BATCH_COLUMN
 EPOCH = "epoch"
+BYTES_PER_TRIGGER = 1 << 30
 
 
-def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int = 4) -> DataFrame:
-    """A stream of the rows of files landing under ``folder``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("basePath", folder)
-        .parquet(folder)
-    )
+def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the rows of files landing under ``folder``.
+
+    A micro-batch takes files up to 1 GB, at least one. Each micro-batch costs the same
+    round of state and table writes, so their number follows the amount of data and
+    not the number of files it came in. ``files_per_trigger`` limits files instead.
+    """
+    reader = spark.readStream.schema(schema).option("basePath", folder)
+    if files_per_trigger is None:
+        return reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER).parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
@@ -240,13 +245,14 @@ def daily_revenue_stream(spark: SparkSession, orders_landing: str, items_landing
             if touched_dates[feed]:
                 rows = _received(spark, received[feed], schemas.feed_schema(feed), touched_dates[feed])
                 write_batches(CLEANERS[feed](rows), silver_paths[feed], batches=touched_dates[feed])
-        touched = df.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+        touched = df.where(F.col("order_id").isNotNull()).select("order_id").distinct().persist()
         s_orders = read_table(spark, silver_paths["orders"], silver_schema("orders"))
         s_items = read_table(spark, silver_paths["order_items"], silver_schema("order_items"))
         rows = gold.fact_sales_latest_by_header_batch(
-            s_orders.join(touched, "order_id", "left_semi"), s_items.join(touched, "order_id", "left_semi")
+            rows_of_keys(s_orders, touched, "order_id"), rows_of_keys(s_items, touched, "order_id")
         )
         store_changes(fact_path, FACT_SCHEMA, "order_id", touched, rows, epoch)
+        touched.unpersist()
 
     stream = orders.unionByName(items)
     run_until_caught_up(stream.writeStream.foreachBatch(_cached(update)), lake.state("stream_revenue_checkpoint"))
@@ -360,7 +366,8 @@ def hourly_revenue(spark: SparkSession, landing: str, lake: Lake, lateness: str
     default leaves room for both and one day more. Every micro-batch publishes
     the new totals of the hours it changed.
     """
-    stream = read_landing(spark, landing, SALES_EVENT_SCHEMA)
+    # The watermark only moves between micro-batches: larger ones would let later events pass.
+    stream = read_landing(spark, landing, SALES_EVENT_SCHEMA, files_per_trigger=4)
     windows = (
         stream.withWatermark("order_time", lateness)
         .groupBy(F.window("order_time", "1 hour"))
