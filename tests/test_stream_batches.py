@@ -32,3 +32,12 @@ def test_daily_revenue(spark, tmp_path):
     found = jobs.daily_revenue_stream(spark, a, b, lake).collect()
     assert [(r.orders, r.lines, r.units, r.revenue) for r in found] == [(60, 60, 120, 180.0)]
     assert _micro_batches("stream_revenue_checkpoint", tmp_path) == 1
+
+
+def test_raw_lines(spark, tmp_path):
+    path, header = "raw/2025-09-01/orders/{}.csv", "order_id,customer_id,order_date,status"
+    lines = [(path.format(n), i, t, DAY) for n in range(12) for i, t in ((1, header), (2, f"o{n},c,2025-09-01 08:00:00,completed"))]
+    folder = _land(spark, lines, jobs.LINE_SCHEMA, tmp_path / "lines")
+    found = jobs.bronze_ingest_stream(spark, folder, Lake(str(tmp_path / "lake"))).collect()
+    assert [tuple(r) for r in found] == [(DAY, "orders", 12, 0)]
+    assert _micro_batches("stream_bronze_checkpoint", tmp_path) == 1
