@@ -34,6 +34,17 @@ def test_daily_revenue(spark, tmp_path):
     assert _micro_batches("stream_revenue_checkpoint", tmp_path) == 1
 
 
+def _movements(spark, tmp_path) -> str:
+    rows = [(f"u{n}", f"p{n % 2}", AT, 1, DAY) for n in range(60)]
+    return _land(spark, rows, schemas.feed_schema("inventory_updates"), tmp_path / "movements")
+
+
+def test_movements_passed_once(spark, tmp_path):
+    found = jobs.dedup_movements(spark, _movements(spark, tmp_path), Lake(str(tmp_path / "lake")))
+    assert found.count() == found.select("update_id").distinct().count() == 60
+    assert _micro_batches("stream_dedup_checkpoint", tmp_path) <= 2
+
+
 def test_raw_lines(spark, tmp_path):
     path, header = "raw/2025-09-01/orders/{}.csv", "order_id,customer_id,order_date,status"
     lines = [(path.format(n), i, t, DAY) for n in range(12) for i, t in ((1, header), (2, f"o{n},c,2025-09-01 08:00:00,completed"))]
