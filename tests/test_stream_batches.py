@@ -39,6 +39,13 @@ def _movements(spark, tmp_path) -> str:
     return _land(spark, rows, schemas.feed_schema("inventory_updates"), tmp_path / "movements")
 
 
+def test_inventory_balance(spark, tmp_path):
+    found = jobs.inventory_balance(spark, _movements(spark, tmp_path), Lake(str(tmp_path / "lake"))).collect()
+    assert sorted(tuple(r) for r in found) == [("p0", 30, AT), ("p1", 30, AT)]
+    # A last one without files may follow, which only closes the state.
+    assert _micro_batches("stream_inventory_balance_checkpoint", tmp_path) <= 2
+
+
 def test_movements_passed_once(spark, tmp_path):
     found = jobs.dedup_movements(spark, _movements(spark, tmp_path), Lake(str(tmp_path / "lake")))
     assert found.count() == found.select("update_id").distinct().count() == 60
