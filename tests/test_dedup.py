@@ -46,3 +46,10 @@ def test_mark_first_keeps_one_per_key_across_splits(spark):
         assert sorted(kept, key=str) == sorted(
             [("k1", "a", None), (None, "m", 1), ("k2", "z", 5), ("hot", "other", 0), ("hot2", "a", 1)], key=str
         )
+
+
+def test_mark_first_leaves_rows_of_single_keys_where_they_are(spark):
+    rows = spark.range(0, 10_000, 1, 4).select((F.col("id") % 9_900).alias("key"), "id", F.spark_partition_id().alias("at"))
+    marked = mark_first_per_key(rows, ["key"], ["id"])
+    assert marked.where("_kept").count() == 9_900 and marked.count() == 10_000
+    assert marked.where(F.spark_partition_id() == F.col("at")).count() > 9_000
