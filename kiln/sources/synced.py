@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kiln.operators.matching import with_likely_match
 from kiln.session import checkpoint_dir
 from kiln.sources.tables import path_exists
 
@@ -104,12 +105,21 @@ class SyncedTable:
         compared = compare_records(self.read(spark), rows, self.key).checkpoint()
         counts = dict.fromkeys(ACTIONS, 0) | {r[0]: r[1] for r in compared.groupBy("action").count().collect()}
         if sum(counts.values()) > counts["unchanged"]:
-            changed = compared.where("action != 'unchanged'").select(F.col(self.key).alias("_key"))
-            found = changed.join(rows.withColumn(_HAS_ROW, F.lit(True)), F.col("_key").eqNullSafe(F.col(self.key)), "left")
-            sent = found.select(
-                *[F.col("_key" if c == self.key else c).alias(c) for c in names],
-                F.coalesce(_HAS_ROW, F.lit(False)).alias(_HAS_ROW),
-            )
+            sent = rows.withColumn(_HAS_ROW, F.lit(True))
+            if sum(counts.values()) > counts["inserted"]:  # else the table was empty and takes all rows
+                sent = self._rows_of_changed(compared.where("action != 'unchanged'"), sent)
             number = max(self._changes(spark), default=-1) + 1
             sent.write.format(self.fmt).mode("overwrite").save(f"{self.location}/{CHANGE}={number}")
         return counts
+
+    def _rows_of_changed(self, changed: DataFrame, rows: DataFrame) -> DataFrame:
+        """All rows of the ``changed`` records, and one without ``_HAS_ROW`` for each that has none."""
+        keys = changed.select(F.col(self.key).alias("_key"), F.xxhash64(self.key).alias("_hash"))
+        # Rows of unchanged records mostly stay where they are.
+        hashed = rows.withColumn("_hash", F.xxhash64(self.key))
+        near = with_likely_match(hashed, keys, "_hash", "_near").where("_near").drop("_hash", "_near")
+        found = keys.drop("_hash").join(near, F.col("_key").eqNullSafe(F.col(self.key)), "left")
+        return found.select(
+            *[F.col("_key" if c == self.key else c).alias(c) for c in self.schema.fieldNames()],
+            F.coalesce(_HAS_ROW, F.lit(False)).alias(_HAS_ROW),
+        )

@@ -77,3 +77,10 @@ def test_targets_equal_gold(spark, small_dir):
         stored = target.read(spark)
         assert stored.exceptAll(gold).count() == gold.exceptAll(stored).count() == 0
     assert all(status[1:4] == (0, 0, 0) for status in pipeline.sync_warehouse(spark, lake))
+
+
+def test_an_empty_target_takes_rows_without_a_shuffle(spark, target):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("CAST(id AS string) AS k", "'a' AS a", "'b' AS b", "1.0D AS n")
+    assert target.sync(rows)["inserted"] == 1000
+    # One file from each of the four input partitions.
+    assert len(spark.read.parquet(f"{target.location}/{CHANGE}=0").inputFiles()) == 4
