@@ -42,6 +42,18 @@ def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in found if path_exists(spark, f"{folder}/{name}/_SUCCESS"))
 
 
+def files_per_folder(spark: SparkSession, path: str) -> float:
+    """Data files in a folder directly under ``path``, on average; 1 if there are none."""
+    if not path_exists(spark, path):
+        return 1.0
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [s.getPath() for s in fs.listStatus(root) if s.isDirectory()]
+    names = [[s.getPath().getName() for s in fs.listStatus(folder)] for folder in folders]
+    counts = [n for found in names if (n := sum(not name.startswith(("_", ".")) for name in found))]
+    return sum(counts) / len(counts) if counts else 1.0
+
+
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet"
 ) -> DataFrame:

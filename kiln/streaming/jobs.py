@@ -32,24 +32,26 @@ from kiln.plans.sales import daily_revenue
 from kiln.plans.silver import CLEANERS, clean_orders, inventory_rules
 from kiln.sources import raw_csv
 from kiln.sources.lake import Lake
-from kiln.sources.tables import read_table, write_batches
+from kiln.sources.tables import files_per_folder, read_table, write_batches
 
 BATCH = schemas.BATCH_COLUMN
 EPOCH = "epoch"
 BYTES_PER_TRIGGER = 1 << 30
 
 
-def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
+def read_landing(spark: SparkSession, folder: str, schema: T.StructType, dates_per_trigger: int | None = None) -> DataFrame:
     """A stream of the rows of files landing under ``folder``.
 
     A micro-batch takes files up to 1 GB, at least one. Each micro-batch costs the same
     round of state and table writes, so their number follows the amount of data and
-    not the number of files it came in. ``files_per_trigger`` limits files instead.
+    not the number of files it came in. ``dates_per_trigger`` limits batch dates
+    instead: a micro-batch takes as many files as that many dates have on average.
     """
     reader = spark.readStream.schema(schema).option("basePath", folder)
-    if files_per_trigger is None:
+    if dates_per_trigger is None:
         return reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER).parquet(folder)
-    return reader.option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+    files = round(dates_per_trigger * files_per_folder(spark, folder))
+    return reader.option("maxFilesPerTrigger", files).parquet(folder)
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
@@ -367,7 +369,7 @@ def hourly_revenue(spark: SparkSession, landing: str, lake: Lake, lateness: str
     the new totals of the hours it changed.
     """
     # The watermark only moves between micro-batches: larger ones would let later events pass.
-    stream = read_landing(spark, landing, SALES_EVENT_SCHEMA, files_per_trigger=4)
+    stream = read_landing(spark, landing, SALES_EVENT_SCHEMA, dates_per_trigger=4)
     windows = (
         stream.withWatermark("order_time", lateness)
         .groupBy(F.window("order_time", "1 hour"))

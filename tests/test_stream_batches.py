@@ -59,3 +59,13 @@ def test_raw_lines(spark, tmp_path):
     found = jobs.bronze_ingest_stream(spark, folder, Lake(str(tmp_path / "lake"))).collect()
     assert [tuple(r) for r in found] == [(DAY, "orders", 12, 0)]
     assert _micro_batches("stream_bronze_checkpoint", tmp_path) == 1
+
+
+def test_hourly_revenue_takes_whole_dates(spark, tmp_path):
+    days = [dt.date(2025, 9, n) for n in range(1, 5)]
+    rows = [(f"o{n}", AT, 1.5, days[n % 4]) for n in range(240)]
+    folder = _land(spark, rows, jobs.SALES_EVENT_SCHEMA, tmp_path / "events")
+    found = jobs.hourly_revenue(spark, folder, Lake(str(tmp_path / "lake"))).collect()
+    assert [(r.lines, r.revenue) for r in found] == [(240, 360.0)]
+    # The four dates have about 48 files.
+    assert _micro_batches("stream_hourly_revenue_checkpoint", tmp_path) <= 2
